@@ -1,0 +1,21 @@
+"""DuckDB statements that state what a job returns, used to check the jobs.
+
+Each ``sql/<job>.sql`` file reads the input tables as views named after them
+(``order_lines``, ``export_lines``, ...). ``{lines}`` stands for the shared
+prefix that keeps one row per ``row_id`` with NaN read as missing.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).with_name("sql")
+
+
+def available() -> list[str]:
+    return sorted(p.stem for p in _SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
+
+
+def statement(name: str) -> str:
+    text = (_SQL_DIR / f"{name}.sql").read_text()
+    return text.replace("{lines}", (_SQL_DIR / "_lines.sql").read_text())
