@@ -2,7 +2,9 @@
 
 Each ``sql/<job>.sql`` file reads the input tables as views named after them
 (``order_lines``, ``export_lines``, ...). ``{lines}`` stands for the shared
-prefix that keeps one row per ``row_id`` with NaN read as missing.
+prefix that keeps one row per ``row_id`` with NaN read as missing; ``{split}``
+adds the hash splits and the least-squares fit; ``{encode}`` adds the
+category encodings.
 """
 
 from __future__ import annotations
@@ -18,4 +20,6 @@ def available() -> list[str]:
 
 def statement(name: str) -> str:
     text = (_SQL_DIR / f"{name}.sql").read_text()
-    return text.replace("{lines}", (_SQL_DIR / "_lines.sql").read_text())
+    for part in ("encode", "split", "lines"):
+        text = text.replace("{" + part + "}", (_SQL_DIR / f"_{part}.sql").read_text())
+    return text
