@@ -68,6 +68,25 @@ def linear_terms(model: FittedModel, scale: str = "original") -> list[tuple[str,
     return [("intercept", intercept)] + [(f, float(c)) for f, c in zip(model.features, orig)]
 
 
+def tree_memory_mb(spark) -> int:
+    """Per-task memory for split statistics, sized from the executor heap.
+
+    Spark's tree learner groups as many nodes per pass as fit in
+    ``maxMemoryInMB``; every concurrent task holds that much, so the budget is
+    a quarter of the heap share of one core, between 16 MB and Spark's 256 MB.
+    """
+    conf = spark.sparkContext.getConf()
+    if spark.sparkContext.master.startswith("local"):
+        heap_mb = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() / 2**20
+        cores = spark.sparkContext.defaultParallelism
+    else:
+        text = conf.get("spark.executor.memory", "1g").lower()
+        units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+        heap_mb = float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / 2**20
+        cores = int(conf.get("spark.executor.cores", "1"))
+    return int(max(16, min(256, heap_mb / max(1, cores) / 4)))
+
+
 def fit_forest(
     train: DataFrame,
     features: Sequence[str],
@@ -91,6 +110,7 @@ def fit_forest(
         featuresCol="features", labelCol="_label", predictionCol=PREDICTION,
         numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, seed=seed,
         featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
+        maxMemoryInMB=tree_memory_mb(spark), cacheNodeIds=True, checkpointInterval=10,
     )
     pipeline = Pipeline(stages=[assembler(features, "features"), rf])
     data = (

@@ -20,6 +20,6 @@ def available() -> list[str]:
 
 def statement(name: str) -> str:
     text = (_SQL_DIR / f"{name}.sql").read_text()
-    for part in ("encode", "split", "lines"):
+    for part in ("encode", "split", "lines", "whatif"):
         text = text.replace("{" + part + "}", (_SQL_DIR / f"_{part}.sql").read_text())
     return text
