@@ -4,7 +4,7 @@ Each ``sql/<job>.sql`` file reads the input tables as views named after them
 (``order_lines``, ``export_lines``, ...). ``{lines}`` stands for the shared
 prefix that keeps one row per ``row_id`` with NaN read as missing; ``{split}``
 adds the hash splits and the least-squares fit; ``{encode}`` adds the
-category encodings.
+category encodings; ``{=job}`` includes another job's whole statement.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ def available() -> list[str]:
 
 def statement(name: str) -> str:
     text = (_SQL_DIR / f"{name}.sql").read_text()
+    for other in available():
+        if "{=" + other + "}" in text:
+            text = text.replace("{=" + other + "}", statement(other))
     for part in ("encode", "split", "lines", "whatif"):
         text = text.replace("{" + part + "}", (_SQL_DIR / f"_{part}.sql").read_text())
     return text
