@@ -37,8 +37,9 @@ def trim_input(c: Column | str) -> Column:
     return F.regexp_replace(as_column(c), _EDGE_SPACE, "")
 
 
-def is_finite(c: Column) -> Column:
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+def finite_or_null(c: Column) -> Column:
+    """The value when finite; NaN, infinities and null give null (NaN sorts above infinity)."""
+    return F.when(F.abs(c) < F.lit(float("inf")), c)
 
 
 def parse_plain_number(c: Column | str) -> Column:
@@ -47,15 +48,13 @@ def parse_plain_number(c: Column | str) -> Column:
     Stricter than a cast, which also accepts ``1d``, ``nan`` and ``inf``.
     """
     text = trim_input(c)
-    value = F.when(text.rlike(PLAIN_NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(is_finite(value), value)
+    return finite_or_null(F.when(text.rlike(PLAIN_NUMBER_PATTERN), text.try_cast("double")))
 
 
 def parse_decimal_field(c: Column | str) -> Column:
     """An untrimmed CSV field to double; null unless a plain finite number."""
     text = as_column(c)
-    value = F.when(text.rlike(PLAIN_NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(is_finite(value), value)
+    return finite_or_null(F.when(text.rlike(PLAIN_NUMBER_PATTERN), text.try_cast("double")))
 
 
 def parse_integer_field(c: Column | str, type_name: str) -> Column:

@@ -53,8 +53,9 @@ ACCEPTED_COLUMNS = ["file_id", "line_no"] + [name for _, name, _ in EXPORT_COLUM
 
 def clean_text(line: Column, line_no: Column) -> Column:
     """Drop one trailing carriage return, and the byte order mark of line 1."""
-    text = F.regexp_replace(line, r"\r\z", "")
-    return F.when(line_no == 1, F.regexp_replace(text, "^" + _BOM, "")).otherwise(text)
+    text = F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+    bom = (line_no == 1) & text.startswith(_BOM)
+    return F.when(bom, F.substring(text, 2, 1 << 30)).otherwise(text)
 
 
 def split_fields(text: Column) -> Column:
@@ -64,12 +65,12 @@ def split_fields(text: Column) -> Column:
     )
 
 
-def unquote(field: Column) -> Column:
-    """A fully quoted field without its quotes, doubled quotes read as one."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.rlike('^".*"$') & (F.length(field) >= 2), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-        field
-    )
+def cell_value(field: Column) -> Column:
+    """A raw field unquoted (doubled quotes read as one); empty or NA is null."""
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    value = F.when(quoted, inner).otherwise(field)
+    return F.when(~value.isin(*NULL_MARKERS), value)
 
 
 def headers(export_lines: DataFrame) -> DataFrame:
@@ -80,28 +81,16 @@ def headers(export_lines: DataFrame) -> DataFrame:
 
 
 def data_lines(export_lines: DataFrame) -> DataFrame:
-    """Non-empty data lines with their unquoted fields and null markers applied."""
-    text = clean_text(F.col("line"), F.col("line_no"))
+    """Non-empty data lines with their raw (still quoted) fields."""
     return (
         export_lines.where(F.col("line_no") > 1)
-        .withColumn("_text", text)
+        .withColumn("_text", clean_text(F.col("line"), F.col("line_no")))
         .where(F.col("_text") != "")
-        .withColumn(
-            "values",
-            F.transform(
-                split_fields(F.col("_text")),
-                lambda f: F.when(~unquote(f).isin(*NULL_MARKERS), unquote(f)),
-            ),
-        )
+        .withColumn("fields", split_fields(F.col("_text")))
         .drop("_text")
     )
 
 
-def _field(names: Column, values: Column, header_name: str) -> Column:
-    pos = F.array_position(names, F.lit(header_name))
-    return F.when(pos > 0, F.try_element_at(values, pos.cast("int")))
-
-
 def _parse(raw: Column, kind: str) -> Column:
     if kind == "bigint":
         return parse_integer_field(raw, "bigint")
@@ -114,23 +103,45 @@ def _parse(raw: Column, kind: str) -> Column:
     return raw
 
 
+def _header_positions(export_lines: DataFrame) -> DataFrame:
+    """Per file, the field position (from 1) of each export column; 0 when absent.
+
+    Computed once per file rather than once per line.
+    """
+    names = F.col("names")
+    return headers(export_lines).select(
+        "file_id",
+        F.size(names).alias("n_names"),
+        *[F.array_position(names, F.lit(h)).cast("int").alias(f"_p{i}") for i, (h, _, _) in enumerate(EXPORT_COLUMNS)],
+    )
+
+
 def parse(export_lines: DataFrame) -> DataFrame:
     """Every non-empty data line, typed by its file's header, with a reason when rejected.
 
     Columns: file_id, line_no, line (original text), the typed export
-    columns, and ``reason`` (null when accepted).
+    columns, and ``reason`` (null when accepted). Each step is its own
+    projection over named columns, so no expression is copied into the next
+    one and the generated code stays small.
     """
-    joined = data_lines(export_lines).join(headers(export_lines), "file_id", "left")
-    names, values = F.col("names"), F.col("values")
-    typed, bad = [], F.lit(False)
-    for header_name, name, kind in EXPORT_COLUMNS:
-        raw = _field(names, values, header_name)
-        value = _parse(raw, kind)
-        typed.append(value.alias(name))
-        bad = bad | (raw.isNotNull() & value.isNull())
-    same_count = names.isNotNull() & (F.size(values) == F.size(names))
-    reason = F.when(~same_count, "field_count").when(bad, "bad_value")
-    return joined.select("file_id", "line_no", "line", *typed, reason.alias("reason"))
+    joined = data_lines(export_lines).join(_header_positions(export_lines), "file_id", "left")
+    n = len(EXPORT_COLUMNS)
+    keep = ["file_id", "line_no", "line"]
+    same_count = (F.col("n_names").isNotNull() & (F.size("fields") == F.col("n_names"))).alias("_same")
+    raw = joined.select(
+        *keep, same_count,
+        *[F.when(F.col(f"_p{i}") > 0, F.try_element_at(F.col("fields"), F.col(f"_p{i}"))).alias(f"_r{i}") for i in range(n)],
+    )
+    cells = raw.select(*keep, "_same", *[cell_value(F.col(f"_r{i}")).alias(f"_c{i}") for i in range(n)])
+    typed = cells.select(
+        *keep, "_same", *[f"_c{i}" for i in range(n)],
+        *[_parse(F.col(f"_c{i}"), kind).alias(name) for i, (_, name, kind) in enumerate(EXPORT_COLUMNS)],
+    )
+    bad = F.lit(False)
+    for i, (_, name, _) in enumerate(EXPORT_COLUMNS):
+        bad = bad | (F.col(f"_c{i}").isNotNull() & F.col(name).isNull())
+    reason = F.when(~F.col("_same"), "field_count").when(bad, "bad_value")
+    return typed.select(*keep, *[name for _, name, _ in EXPORT_COLUMNS], reason.alias("reason"))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -149,8 +160,12 @@ def inferred_schema(export_lines: DataFrame) -> DataFrame:
     types, is 'string'. One aggregate keyed by (file, position).
     """
     hdr = headers(export_lines)
-    lines = data_lines(export_lines).join(hdr, "file_id").where(F.size("values") == F.size("names"))
-    cells = lines.select("file_id", F.posexplode("values").alias("pos", "v")).where(F.col("v").isNotNull())
+    lines = data_lines(export_lines).join(hdr, "file_id").where(F.size("fields") == F.size("names"))
+    cells = (
+        lines.select("file_id", F.posexplode("fields").alias("pos", "raw"))
+        .select("file_id", "pos", cell_value(F.col("raw")).alias("v"))
+        .where(F.col("v").isNotNull())
+    )
     v = F.col("v")
     stats = cells.groupBy("file_id", (F.col("pos") + 1).alias("position")).agg(
         F.bool_and(v.rlike(PLAIN_INTEGER_PATTERN) & v.try_cast("int").isNotNull()).alias("is_int"),
