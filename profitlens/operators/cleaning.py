@@ -11,17 +11,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from profitlens.functions.numeric import is_present, missing_to_null
 
 KEY = "row_id"
 
 
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
 def distinct_lines(df: DataFrame, columns: Sequence[str] | None = None, key: str = KEY) -> DataFrame:
-    """One row per key, keeping ``columns`` (all when None)."""
+    """One row per key, keeping ``columns`` (all when None).
+
+    With fixed-width columns only, a keyed de-duplication runs as a hash
+    aggregate. Text columns would force a sort-based aggregate, so then the
+    whole projected row is de-duplicated instead, which is the same result
+    because copies are identical in every column. Both pre-aggregate in each
+    task, so even a key with a huge number of copies leaves one row per task
+    before the shuffle. (A whole-row de-duplication normalizes -0.0 to 0.0.)
+    """
     if columns is not None:
         df = df.select(key, *[c for c in columns if c != key])
-    return df.dropDuplicates([key])
+    if all(isinstance(f.dataType, _FIXED_WIDTH) for f in df.schema.fields):
+        return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def measures_of_lines(df: DataFrame, measures: Sequence[str], key: str = KEY) -> DataFrame:

@@ -94,6 +94,34 @@ def long_values(df: DataFrame, columns: Sequence[str], name: str = "column") ->
     return df.select(F.inline(pairs)).where(F.col("value").isNotNull())
 
 
+def _exact_stats(df: DataFrame, columns: Sequence[str], probs: Sequence[float]):
+    """Per-column describe statistics and exact quantiles from one persisted long table."""
+    values = long_values(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = {
+            r["column"]: r
+            for r in values.groupBy("column")
+            .agg(
+                F.count(F.lit(1)).alias("count"),
+                F.avg("value").alias("mean"),
+                F.stddev_samp("value").alias("stddev"),
+                F.min("value").alias("min"),
+                F.max("value").alias("max"),
+            )
+            .collect()
+        }
+        bounds = {c: (r["count"], r["min"], r["max"]) for c, r in stats.items()}
+        targets = [(c, rank_of(p, stats[c]["count"])) for c in columns if c in stats for p in probs]
+        found = kth_smallest(values, "column", "value", targets, bounds=bounds)
+    finally:
+        values.unpersist()
+    quantiles = {}
+    for c in columns:
+        n = stats[c]["count"] if c in stats else 0
+        quantiles[c] = [found[(c, rank_of(p, n))].value if n else None for p in probs]
+    return stats, quantiles
+
+
 def exact_quartiles(
     df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES
 ) -> dict[str, list[float | None]]:
@@ -102,18 +130,7 @@ def exact_quartiles(
     No interpolation (1, 2, 3, 4 give 1, 2, 3). Uses the bucket-narrowing
     selection, so no task ever holds all distinct values.
     """
-    values = long_values(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {r[0]: r[1] for r in values.groupBy("column").count().collect()}
-        targets = [(c, rank_of(p, counts[c])) for c in columns if counts.get(c) for p in probs]
-        found = kth_smallest(values, "column", "value", targets)
-    finally:
-        values.unpersist()
-    out = {}
-    for c in columns:
-        n = counts.get(c, 0)
-        out[c] = [found.get((c, rank_of(p, n))) if n else None for p in probs]
-    return out
+    return _exact_stats(df, columns, probs)[1]
 
 
 def quartiles_exact(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -149,16 +166,26 @@ def quartiles_approx(df: DataFrame, columns: Sequence[str], relative_error: floa
 
 
 def summary_table_exact(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The eight-row report with exact quartiles, for checks and small inputs."""
-    q = exact_quartiles(df, columns)
-    spark = df.sparkSession
+    """The eight-row report with exact quartiles.
+
+    The values are projected to long form and persisted once; one grouped
+    aggregate gives the describe rows and the selection bounds, and the
+    quartile rounds reuse the same persisted values.
+    """
+    stats, q = _exact_stats(df, columns, QUARTILES)
     schema = T.StructType(
         [T.StructField("summary", T.StringType())] + [T.StructField(c, T.DoubleType()) for c in columns]
     )
-    quart = spark.createDataFrame(
-        [(label, *[q[c][j] for c in columns]) for j, label in enumerate(QUARTILE_ROWS)], schema
-    )
-    return describe(df, columns).unionByName(quart)
+
+    def stat(c: str, name: str):
+        if c not in stats:
+            return 0.0 if name == "count" else None
+        value = stats[c][name]
+        return None if value is None else float(value)
+
+    rows = [(label, *[stat(c, label) for c in columns]) for label in DESCRIBE_ROWS]
+    rows += [(label, *[q[c][j] for c in columns]) for j, label in enumerate(QUARTILE_ROWS)]
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def value_range(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -35,7 +35,8 @@ def exact_split(lines: DataFrame, key: str = "row_id", seed: int = 42, test_frac
     several times, so it is checkpointed once to the shared folder.
     """
     hashed = lines.withColumn("_h", split_hash(key, seed)).checkpoint(eager=True)
-    n = hashed.count()
+    stats = hashed.agg(F.count(F.lit(1)), F.min("_h"), F.max("_h")).first()
+    n = stats[0]
     k = math.ceil(Fraction(str(test_fraction)) * n) if n else 0
     if k == 0:
         cond = F.lit(False)
@@ -43,9 +44,13 @@ def exact_split(lines: DataFrame, key: str = "row_id", seed: int = 42, test_frac
         cond = F.lit(True)
     else:
         values = hashed.select(F.lit(0).alias("g"), F.col("_h").cast("double").alias("v"))
-        boundary = int(kth_smallest(values, "g", "v", [(0, k)], buckets=65536)[(0, k)])
-        below = hashed.where(F.col("_h") < boundary).count()
-        ties = hashed.where(F.col("_h") == boundary).select(key).orderBy(key).limit(k - below)
-        last_key = ties.agg(F.max(key)).first()[0]
-        cond = (F.col("_h") < boundary) | ((F.col("_h") == boundary) & (F.col(key) <= F.lit(last_key)))
+        hit = kth_smallest(values, "g", "v", [(0, k)], bounds={0: (n, float(stats[1]), float(stats[2]))})[(0, k)]
+        boundary = int(hit.value)
+        if hit.rank_in_ties == hit.ties:
+            cond = F.col("_h") <= boundary
+        else:
+            # Rows sharing the boundary hash (a rare 32-bit collision) are ordered by key.
+            ties = hashed.where(F.col("_h") == boundary).select(key).orderBy(key).limit(hit.rank_in_ties)
+            last_key = ties.agg(F.max(key)).first()[0]
+            cond = (F.col("_h") < boundary) | ((F.col("_h") == boundary) & (F.col(key) <= F.lit(last_key)))
     return hashed.withColumn(SPLIT, F.when(cond, "test").otherwise("train")).drop("_h")
