@@ -83,26 +83,26 @@ def apply_target_encoding(df: DataFrame, encodings: DataFrame, columns: Sequence
                           names: dict[str, str] | None = None) -> DataFrame:
     """Replace each category by its encoding; null or unseen values get the fallback.
 
-    The encoding table has one row per category value, so the joins are
-    broadcast at run time by adaptive execution when it is small.
+    ``encodings`` should be materialized (it is read once per column). The
+    fallbacks are one number per column, read to the driver; the per-value
+    tables have one row per category, so adaptive execution broadcasts them
+    when their measured size is small and shuffles otherwise.
     """
     names = names or {}
+    fallback = {
+        r["column"]: r["encoding"]
+        for r in encodings.where(F.col("category").isNull() & F.col("column").isin(*columns)).collect()
+    }
     out = df
     for c in columns:
-        enc = encodings.where(F.col("column") == c)
-        known = enc.where(F.col("category").isNotNull()).select(
+        known = encodings.where((F.col("column") == c) & F.col("category").isNotNull()).select(
             F.col("category").alias(f"_cat_{c}"), F.col("encoding").alias(f"_enc_{c}")
         )
-        # One fallback row per column: a bounded side, joined on the column name.
-        fallback = enc.where(F.col("category").isNull()).select(
-            F.col("column").alias("_te_column"), F.col("encoding").alias(f"_fb_{c}")
-        )
+        default = F.lit(fallback.get(c)).cast("double")
         out = (
             out.withColumn(f"_cat_{c}", normalized_category(c))
-            .withColumn("_te_column", F.lit(c))
             .join(known, f"_cat_{c}", "left")
-            .join(F.broadcast(fallback), "_te_column", "left")
-            .withColumn(names.get(c, f"{prefix}{c}"), F.coalesce(F.col(f"_enc_{c}"), F.col(f"_fb_{c}")))
-            .drop(f"_cat_{c}", f"_enc_{c}", f"_fb_{c}", "_te_column")
+            .withColumn(names.get(c, f"{prefix}{c}"), F.coalesce(F.col(f"_enc_{c}"), default))
+            .drop(f"_cat_{c}", f"_enc_{c}")
         )
     return out

@@ -44,7 +44,8 @@ def exact_split(lines: DataFrame, key: str = "row_id", seed: int = 42, test_frac
         cond = F.lit(True)
     else:
         values = hashed.select(F.lit(0).alias("g"), F.col("_h").cast("double").alias("v"))
-        hit = kth_smallest(values, "g", "v", [(0, k)], bounds={0: (n, float(stats[1]), float(stats[2]))})[(0, k)]
+        bounds = {0: (n, float(stats[1]), float(stats[2]))}
+        hit = kth_smallest(values, "g", "v", [(0, k)], buckets=65536, bounds=bounds)[(0, k)]
         boundary = int(hit.value)
         if hit.rank_in_ties == hit.ties:
             cond = F.col("_h") <= boundary

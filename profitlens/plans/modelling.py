@@ -101,7 +101,8 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _encodings(lines: DataFrame) -> DataFrame:
-    return features.fit_target_encoding(lines, CATEGORY_COLUMNS, LABEL)
+    """Fitted encodings, materialized once (one row per category value)."""
+    return features.fit_target_encoding(lines, CATEGORY_COLUMNS, LABEL).checkpoint(eager=True)
 
 
 def target_encoding_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def target_encoding_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_encoding_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean line's categories replaced by their training-row encodings."""
-    lines = hash_split_lines(spark, data_dir, keep=CATEGORY_COLUMNS)
+    lines = hash_split_lines(spark, data_dir, keep=CATEGORY_COLUMNS).checkpoint(eager=True)
     enc = _encodings(lines.where(F.col("split") == "train"))
     out = features.apply_target_encoding(lines, enc, CATEGORY_COLUMNS, names=ENCODED_NAMES)
     return out.select("row_id", "split", "te_ship_mode", "te_segment", "te_region")
@@ -125,7 +126,7 @@ def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     the original cleaned file holds them; models that train on them should
     refit the encodings on their own training rows.
     """
-    lines = clean_lines(spark, data_dir, keep=["order_date", "ship_date", *CATEGORY_COLUMNS])
+    lines = clean_lines(spark, data_dir, keep=["order_date", "ship_date", *CATEGORY_COLUMNS]).checkpoint(eager=True)
     enc = _encodings(lines)
     out = features.apply_target_encoding(lines, enc, CATEGORY_COLUMNS, names=ENCODED_NAMES)
     return out.select(
@@ -259,14 +260,16 @@ def profit_regression_script(spark: SparkSession, data_dir: str) -> DataFrame:
     from profitlens.plans.profiling import CORR_COLUMNS
 
     raw = order_lines(spark, data_dir)
-    measures = cleaning.measures_of_lines(raw, MEASURES)
+    unused = [c for c in raw.columns if c not in ("row_id", *MEASURES)]
+    # One de-duplicated pass feeds the report and the model; several actions read it.
+    measures = cleaning.measures_of_lines(raw.drop(*unused), MEASURES).checkpoint(eager=True)
     report_dir = new_run_dir(spark, "profit_report")
     profile.summary_table(measures, MEASURES, 0.001).write.parquet(f"{report_dir}/summary")
     profile.corr_matrix(measures, CORR_COLUMNS).write.parquet(f"{report_dir}/correlation")
 
-    unused = [c for c in raw.columns if c not in ("row_id", *MEASURES)]
-    lines = cleaning.complete_lines(raw.drop(*unused), MEASURES)
-    hashed = split.weighted_split(lines, "row_id", SEED, TEST_FRACTION)
+    complete = measures.where(" AND ".join(f"{m} IS NOT NULL" for m in MEASURES))
+    hashed = split.weighted_split(complete, "row_id", SEED, TEST_FRACTION)
     model = models.fit_linear(hashed.where(F.col("split") == "train"), FEATURES, LABEL)
     pred = model.predict(hashed.where(F.col("split") == "test"), keep=["row_id", LABEL])
-    return models.regression_metrics(pred.withColumnRenamed(LABEL, "actual"))
+    models.regression_metrics(pred.withColumnRenamed(LABEL, "actual")).write.parquet(f"{report_dir}/metrics")
+    return spark.read.parquet(f"{report_dir}/metrics")
