@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitlens.operators.cleaning import normalized_category
+from profitlens.operators.results import collect_bounded
 
 
 def safe_names(features: Sequence[str]) -> list[str]:
@@ -91,7 +92,9 @@ def apply_target_encoding(df: DataFrame, encodings: DataFrame, columns: Sequence
     names = names or {}
     fallback = {
         r["column"]: r["encoding"]
-        for r in encodings.where(F.col("category").isNull() & F.col("column").isin(*columns)).collect()
+        for r in collect_bounded(
+            encodings.where(F.col("category").isNull() & F.col("column").isin(*columns)), len(columns)
+        )
     }
     out = df
     for c in columns:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitlens.operators.features import assembler, with_safe_features
+from profitlens.operators.roles import check_roles
 
 PREDICTION = "prediction"
 
@@ -41,6 +42,7 @@ def fit_linear(train: DataFrame, features: Sequence[str], label: str) -> FittedM
     Intercept, no penalty, exact normal-equation solver: the reusable model of
     the batch script. Standardizing changes coefficients, not predictions.
     """
+    check_roles(train, features, label)
     lr = LinearRegression(
         featuresCol="scaled", labelCol="_label", predictionCol=PREDICTION,
         regParam=0.0, elasticNetParam=0.0, fitIntercept=True, solver="normal",
@@ -104,6 +106,7 @@ def fit_forest(
     hash-partitioned by key into a fixed number of partitions and sorted
     within them: the same data and seed then give the same forest.
     """
+    check_roles(train, features, label)
     spark = train.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rf = RandomForestRegressor(

@@ -77,3 +77,24 @@ def test_target_encoding_small_case(spark):
     new = spark.createDataFrame([("a",), ("c",), (None,)], "category string")
     out = features.apply_target_encoding(new, enc, ["category"]).collect()
     assert sorted(r["te_category"] for r in out) == [2.0, 4.0, 4.0]
+
+
+def test_role_choice_is_checked(spark):
+    from profitlens.operators.roles import RoleError, select_roles
+
+    df = spark.createDataFrame([(1, 1.0, 2, "a", 3.0)], "row_id long, sales double, quantity int, segment string, profit double")
+    assert select_roles(df, ["sales", "quantity"], "profit", key="row_id").columns == ["row_id", "sales", "quantity", "profit"]
+    for feats, target in ([], "profit"), (["sales", "profit"], "profit"), (["segment"], "profit"), (["sales"], "segment"), (["nope"], "profit"), (["sales", "sales"], "profit"):
+        with pytest.raises(RoleError):
+            select_roles(df, feats, target)
+    with pytest.raises(RoleError):
+        models.fit_forest(df, ["profit"], "profit")
+
+
+def test_bounded_collect_refuses_large_results(spark):
+    from profitlens.operators.results import ResultTooLarge, collect_bounded
+
+    df = spark.range(10)
+    assert len(collect_bounded(df, 10)) == 10
+    with pytest.raises(ResultTooLarge):
+        collect_bounded(df, 9)
