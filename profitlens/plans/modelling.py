@@ -122,8 +122,8 @@ def target_encoding_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling table: measures, order year, shipping days and encodings.
 
-    Encodings are the mean profit of all rows of the table per category, as
-    the original cleaned file holds them; models that train on them should
+    Encodings are the mean profit of all rows of the table per category, so
+    the table describes the whole history; models that train on them should
     refit the encodings on their own training rows.
     """
     lines = clean_lines(spark, data_dir, keep=["order_date", "ship_date", *CATEGORY_COLUMNS]).checkpoint(eager=True)

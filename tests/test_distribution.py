@@ -2,7 +2,7 @@ import pytest
 
 from profitlens.operators import distribution
 from profitlens.plans import distribution as jobs
-from profitlens.plans import reference_sql
+from profitlens.plans import stated_sql
 from tests.oracle import assert_matches
 
 JOBS = ["profit_histogram", "numeric_histograms", "profit_kde_exact", "numeric_kde_profiles", "target_distribution_view"]
@@ -13,7 +13,7 @@ JOBS = ["profit_histogram", "numeric_histograms", "profit_kde_exact", "numeric_k
 def test_distribution_job_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, data_dir)
-    assert_matches(df, data_dir, reference_sql.statement(name), rel=1e-7, abs_tol=1e-15)
+    assert_matches(df, data_dir, stated_sql.statement(name), rel=1e-7, abs_tol=1e-15)
 
 
 def test_binned_kde_within_one_percent_of_peak(spark, odd_dir):

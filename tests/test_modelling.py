@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from profitlens.operators import features, models, split
-from profitlens.plans import modelling, reference_sql
+from profitlens.plans import modelling, stated_sql
 from tests.oracle import assert_matches
 
 JOBS = [
@@ -27,7 +27,7 @@ JOBS = [
 def test_modelling_job_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     df = getattr(modelling, name)(spark, data_dir)
-    assert_matches(df, data_dir, reference_sql.statement(name), rel=1e-6, abs_tol=1e-7)
+    assert_matches(df, data_dir, stated_sql.statement(name), rel=1e-6, abs_tol=1e-7)
 
 
 def test_exact_linear_fit_recovers_coefficients(spark):

@@ -1,6 +1,6 @@
 import pytest
 
-from profitlens.plans import profiling, reference_sql
+from profitlens.plans import profiling, stated_sql
 from tests.oracle import assert_matches
 
 JOBS = [
@@ -26,7 +26,7 @@ JOBS = [
 def test_profiling_job_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     df = getattr(profiling, name)(spark, data_dir)
-    assert_matches(df, data_dir, reference_sql.statement(name), rel=1e-8)
+    assert_matches(df, data_dir, stated_sql.statement(name), rel=1e-8)
 
 
 def _within_rank(values, q, p):

@@ -1,7 +1,7 @@
 import pytest
 
 from profitlens.operators import models, scoring
-from profitlens.plans import modelling, reference_sql, training, whatif
+from profitlens.plans import modelling, stated_sql, training, whatif
 from tests.oracle import assert_matches
 
 
@@ -10,14 +10,14 @@ from tests.oracle import assert_matches
 def test_whatif_job_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     df = getattr(whatif, name)(spark, data_dir)
-    assert_matches(df, data_dir, reference_sql.statement(name), rel=1e-6, abs_tol=1e-7)
+    assert_matches(df, data_dir, stated_sql.statement(name), rel=1e-6, abs_tol=1e-7)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_training_validation_matches_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     df = training.training_request_validation(spark, data_dir)
-    assert_matches(df, data_dir, reference_sql.statement("training_request_validation"))
+    assert_matches(df, data_dir, stated_sql.statement("training_request_validation"))
 
 
 def test_parse_rules_on_typed_examples(spark):
