@@ -82,9 +82,9 @@ def tree_memory_mb(spark) -> int:
         heap_mb = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() / 2**20
         cores = spark.sparkContext.defaultParallelism
     else:
-        text = conf.get("spark.executor.memory", "1g").lower()
+        text = conf.get("spark.executor.memory", "1g").lower().rstrip("b")
         units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-        heap_mb = float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / 2**20
+        heap_mb = float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text)
         cores = int(conf.get("spark.executor.cores", "1"))
     return int(max(16, min(256, heap_mb / max(1, cores) / 4)))
 
