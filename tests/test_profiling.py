@@ -62,3 +62,15 @@ def test_schema_report_lists_stored_columns(spark, small_dir):
     types = {r["name"]: r["type"] for r in rows}
     assert types["row_id"] == "bigint" and types["quantity"] == "int"
     assert types["order_date"] == "timestamp_ntz" and types["postal_code"] == "string"
+
+
+def test_sketch_summary_matches_exact_rows(spark, odd_dir):
+    sketch = {r["summary"]: r for r in profiling.summary_table(spark, odd_dir).collect()}
+    exact = {r["summary"]: r for r in profiling.describe_stats(spark, odd_dir).collect()}
+    lines = profiling.measure_lines(spark, odd_dir).collect()
+    for c in ("sales", "quantity", "discount", "profit"):
+        for label in ("count", "mean", "stddev", "min", "max"):
+            assert sketch[label][c] == pytest.approx(exact[label][c], rel=1e-12)
+        vals = [r[c] for r in lines if r[c] is not None]
+        for p, label in ((0.25, "Q1"), (0.5, "Q2"), (0.75, "Q3")):
+            assert _within_rank(vals, sketch[label][c], p)

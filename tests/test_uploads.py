@@ -135,3 +135,58 @@ def test_csv_roundtrip_keeps_every_value(spark, odd_dir):
         return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=lambda t: t[0])
 
     assert rows(back) == rows(want)
+
+
+def _brute_types(data_dir):
+    rows = pq.read_table(os.path.join(data_dir, "export_lines.parquet")).to_pylist()
+    headers, cols = {}, {}
+    for r in rows:
+        if r["line_no"] == 1:
+            text = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+            headers[r["file_id"]] = text.removeprefix("﻿").split(",")
+    for r in rows:
+        text = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+        if r["line_no"] == 1 or text == "" or r["file_id"] not in headers:
+            continue
+        fields = next(csv.reader([text]))
+        if len(fields) != len(headers[r["file_id"]]):
+            continue
+        for i, f in enumerate(fields):
+            if f not in ("", "NA"):
+                cols.setdefault((r["file_id"], i + 1), []).append(f)
+    out = {}
+    for fid, names in headers.items():
+        for i, name in enumerate(names):
+            vals = cols.get((fid, i + 1), [])
+            kind = "string"
+            if vals:
+                if all(_value(v, "int") is not None for v in vals):
+                    kind = "int"
+                elif all(_value(v, "bigint") is not None for v in vals):
+                    kind = "bigint"
+                elif all(NUM.fullmatch(v) for v in vals):
+                    kind = "double"
+                elif all(_value(v, "date") is not None for v in vals):
+                    kind = "date"
+            out[(fid, i + 1)] = (name, kind)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_inferred_schema_matches_brute_force(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = {(r["file_id"], r["position"]): (r["name"], r["type"]) for r in uploads.csv_inferred_schema(spark, data_dir).collect()}
+    assert got == _brute_types(data_dir)
+
+
+def test_export_report_summarizes_accepted_rows(spark, odd_dir):
+    import statistics
+
+    want_ok, _ = brute_force(odd_dir)
+    report = {r["summary"]: r for r in uploads.export_profit_report(spark, odd_dir).collect()}
+    for name, col in (("sales", "Sales"), ("quantity", "Quantity"), ("discount", "Discount"), ("profit", "Profit")):
+        vals = [row[name] for row in want_ok.values() if row.get(name) is not None]
+        assert report["count"][col] == len(vals)
+        assert report["mean"][col] == pytest.approx(statistics.fmean(vals), rel=1e-9)
+        assert report["stddev"][col] == pytest.approx(statistics.stdev(vals), rel=1e-9)
+        assert (report["min"][col], report["max"][col]) == (min(vals), max(vals))
