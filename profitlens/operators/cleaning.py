@@ -1,8 +1,9 @@
 """Row-level cleaning of order lines: copies, missing values, derived dates.
 
 Re-delivered copies share a ``row_id`` and are identical in every column, so
-one row per key is kept with a keyed de-duplication. It is the one shuffle
-most jobs need; callers project first so only the needed columns move.
+one row per key is kept by de-duplicating the projected lines (see
+``distinct_lines``). It is the one shuffle most jobs need; callers project
+first so only the needed columns move.
 """
 
 from __future__ import annotations
@@ -125,7 +126,7 @@ def first_lines(df: DataFrame, n: int = 5, key: str = KEY) -> DataFrame:
     key_type = df.schema[key].dataType.simpleString()
     candidates = df.select(key).mapInPandas(smallest, f"{key} {key_type}")
     keys = candidates.distinct().orderBy(key).limit(n)
-    return df.join(F.broadcast(keys), key, "left_semi").dropDuplicates([key]).orderBy(key)
+    return distinct_lines(df.join(F.broadcast(keys), key, "left_semi"), key=key).orderBy(key)
 
 
 def schema_rows(df: DataFrame) -> DataFrame:
