@@ -56,7 +56,9 @@ def _table_token(data_dir: str) -> tuple:
         return (path,)
 
 
-def _remember(key, build):
+def _remember(spark: SparkSession, key, build):
+    """A per-process cache of fits, keyed by application so a new session refits."""
+    key = (spark.sparkContext.applicationId, *key)
     if key in _FITS:
         _FITS.move_to_end(key)
         return _FITS[key]
@@ -155,7 +157,7 @@ def _linear(spark: SparkSession, data_dir: str) -> models.FittedModel:
         train = hash_split_lines(spark, data_dir).where(F.col("split") == "train")
         return models.fit_linear(train, FEATURES, LABEL)
 
-    return _remember(("linear", "hash", _table_token(data_dir)), build)
+    return _remember(spark, ("linear", "hash", _table_token(data_dir)), build)
 
 
 def linear_fit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +191,7 @@ def _forest_and_split(spark: SparkSession, data_dir: str, trees: int = FOREST_TR
         model = models.fit_forest(train, FEATURES, LABEL, num_trees=trees, max_depth=depth, seed=SEED)
         return model, lines
 
-    return _remember(("forest", "exact", trees, depth, _table_token(data_dir)), build)
+    return _remember(spark, ("forest", "exact", trees, depth, _table_token(data_dir)), build)
 
 
 def _linear_on_exact(spark: SparkSession, data_dir: str):
@@ -197,7 +199,7 @@ def _linear_on_exact(spark: SparkSession, data_dir: str):
         lines = exact_split_lines(spark, data_dir)
         return models.fit_linear(lines.where(F.col("split") == "train"), FEATURES, LABEL), lines
 
-    return _remember(("linear", "exact", _table_token(data_dir)), build)
+    return _remember(spark, ("linear", "exact", _table_token(data_dir)), build)
 
 
 def forest_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
