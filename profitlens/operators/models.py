@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
@@ -36,6 +37,20 @@ class FittedModel:
         return self.pipeline.transform(safe).select(*[F.col(f"`{c}`") for c in keep], PREDICTION)
 
 
+def _fit_persisted(pipeline: Pipeline, data: DataFrame) -> PipelineModel:
+    """Fit with the prepared input persisted, then release it.
+
+    Fitting reads its input several times (statistics, split candidates,
+    iterations); without this each pass would recompute the upstream
+    de-duplication and its shuffle.
+    """
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(data)
+    finally:
+        data.unpersist()
+
+
 def fit_linear(train: DataFrame, features: Sequence[str], label: str) -> FittedModel:
     """Assemble, standardize (training mean and sample stddev) and fit OLS.
 
@@ -55,7 +70,7 @@ def fit_linear(train: DataFrame, features: Sequence[str], label: str) -> FittedM
         ]
     )
     data = with_safe_features(train, features, keep=[label]).withColumn("_label", F.col(f"`{label}`").cast("double"))
-    return FittedModel("linear", pipeline.fit(data), tuple(features), label)
+    return FittedModel("linear", _fit_persisted(pipeline, data), tuple(features), label)
 
 
 def linear_terms(model: FittedModel, scale: str = "original") -> list[tuple[str, float]]:
@@ -123,7 +138,7 @@ def fit_forest(
         .sortWithinPartitions(key)
     )
     params = {"num_trees": num_trees, "max_depth": max_depth, "max_bins": max_bins, "seed": seed}
-    return FittedModel("forest", pipeline.fit(data), tuple(features), label, params)
+    return FittedModel("forest", _fit_persisted(pipeline, data), tuple(features), label, params)
 
 
 def feature_importance(model: FittedModel) -> list[tuple[str, float]]:
