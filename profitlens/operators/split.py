@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from profitlens.functions.keys import holdout_threshold, split_hash
 from profitlens.operators.selection import kth_smallest
+from profitlens.session import new_run_dir
 
 SPLIT = "split"
 
@@ -32,9 +33,12 @@ def exact_split(lines: DataFrame, key: str = "row_id", seed: int = 42, test_frac
     No global sort: the boundary hash comes from the bucket-narrowing
     selection, and only rows that share the boundary hash (a handful, as it is
     a 32-bit hash of distinct keys) are ordered by key. The input is read
-    several times, so it is checkpointed once to the shared folder.
+    several times, so it is written once as a Parquet table in the shared
+    folder; the selection rounds then scan only the hash column.
     """
-    hashed = lines.withColumn("_h", split_hash(key, seed)).checkpoint(eager=True)
+    path = new_run_dir(lines.sparkSession, "exact_split")
+    lines.withColumn("_h", split_hash(key, seed)).write.parquet(path)
+    hashed = lines.sparkSession.read.parquet(path)
     stats = hashed.agg(F.count(F.lit(1)), F.min("_h"), F.max("_h")).first()
     n = stats[0]
     k = math.ceil(Fraction(str(test_fraction)) * n) if n else 0
