@@ -1,9 +1,9 @@
 """Modelling jobs: splits, feature preparation, least squares and the forest.
 
 Clean lines are the order lines counted once per ``row_id`` whose sales,
-quantity, discount and profit are all present. The batch script's model uses
-the hash split of about 80/20; the interactive training uses an exact 20%
-hold-out. Fitted forests are kept per input table and settings within the
+quantity, discount and profit are all present. The batch regression job uses
+the hash split of about 80/20; the training session uses an exact 20%
+hold-out. Fitted models are kept per input table and settings within the
 process, so importance, comparison and scoring reuse one fit.
 """
 
@@ -152,7 +152,8 @@ def cleaned_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _linear(spark: SparkSession, data_dir: str) -> models.FittedModel:
+def linear_model(spark: SparkSession, data_dir: str) -> models.FittedModel:
+    """The least-squares pipeline fitted on the hash split's training rows (cached)."""
     def build():
         train = hash_split_lines(spark, data_dir).where(F.col("split") == "train")
         return models.fit_linear(train, FEATURES, LABEL)
@@ -162,20 +163,20 @@ def _linear(spark: SparkSession, data_dir: str) -> models.FittedModel:
 
 def linear_fit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """OLS intercept and coefficients in original units, from training rows."""
-    terms = models.linear_terms(_linear(spark, data_dir), "original")
+    terms = models.linear_terms(linear_model(spark, data_dir), "original")
     return spark.createDataFrame(terms, "term string, coefficient double")
 
 
 def standardized_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same fit on standardized features, as the pipeline holds it."""
-    terms = models.linear_terms(_linear(spark, data_dir), "standardized")
+    terms = models.linear_terms(linear_model(spark, data_dir), "standardized")
     return spark.createDataFrame(terms, "term string, coefficient double")
 
 
 def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out lines with actual profit and the least-squares prediction."""
     test = hash_split_lines(spark, data_dir).where(F.col("split") == "test")
-    pred = _linear(spark, data_dir).predict(test, keep=["row_id", LABEL])
+    pred = linear_model(spark, data_dir).predict(test, keep=["row_id", LABEL])
     return pred.select("row_id", F.col(LABEL).alias("actual"), "prediction")
 
 
@@ -184,7 +185,8 @@ def identity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.identity_lines(linear_predict(spark, data_dir))
 
 
-def _forest_and_split(spark: SparkSession, data_dir: str, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH):
+def forest_with_split(spark: SparkSession, data_dir: str, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH):
+    """The forest fitted on the exact split's training rows, with the split lines (cached)."""
     def build():
         lines = exact_split_lines(spark, data_dir)
         train = lines.where(F.col("split") == "train")
@@ -194,7 +196,8 @@ def _forest_and_split(spark: SparkSession, data_dir: str, trees: int = FOREST_TR
     return _remember(spark, ("forest", "exact", trees, depth, _table_token(data_dir)), build)
 
 
-def _linear_on_exact(spark: SparkSession, data_dir: str):
+def linear_with_exact_split(spark: SparkSession, data_dir: str):
+    """The least-squares pipeline on the exact split, with the split lines (cached)."""
     def build():
         lines = exact_split_lines(spark, data_dir)
         return models.fit_linear(lines.where(F.col("split") == "train"), FEATURES, LABEL), lines
@@ -204,7 +207,7 @@ def _linear_on_exact(spark: SparkSession, data_dir: str):
 
 def forest_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest and save it with its feature order to the shared folder."""
-    model, lines = _forest_and_split(spark, data_dir)
+    model, lines = forest_with_split(spark, data_dir)
     path = new_run_dir(spark, "forest_model")
     model.pipeline.write().save(path)
     forest = model.pipeline.stages[-1]
@@ -221,7 +224,7 @@ def forest_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_actual_vs_predicted_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """One (actual, predicted) pair per exact hold-out line, for the scatter plot."""
-    model, lines = _forest_and_split(spark, data_dir)
+    model, lines = forest_with_split(spark, data_dir)
     pred = model.predict(lines.where(F.col("split") == "test"), keep=["row_id", LABEL])
     return pred.select("row_id", F.col(LABEL).alias("actual"), "prediction")
 
@@ -233,7 +236,7 @@ def forest_training_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_importance_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importances ranked from least to most important, with 3-decimal labels."""
-    model, _ = _forest_and_split(spark, data_dir)
+    model, _ = forest_with_split(spark, data_dir)
     rows = spark.createDataFrame(models.feature_importance(model), "feature string, importance double")
     # One row per feature: ranking the few rows in one window is bounded.
     rank = F.row_number().over(Window.orderBy("importance", "feature"))
@@ -242,7 +245,7 @@ def forest_importance_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares and the forest on one exact hold-out: MSE, RMSE, R2 each."""
-    linear, lines = _linear_on_exact(spark, data_dir)
+    linear, lines = linear_with_exact_split(spark, data_dir)
     test = lines.where(F.col("split") == "test")
     lin = linear.predict(test, keep=[LABEL]).withColumnRenamed(LABEL, "actual")
     out = models.regression_metrics(lin).select(F.lit("linear").alias("model"), "Metric", "Value")

@@ -44,7 +44,7 @@ def streaming_profit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_whatif_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """What-if requests scored as submitted by the batch least-squares model."""
-    model = modelling._linear(spark, data_dir)
+    model = modelling.linear_model(spark, data_dir)
     run = new_run_dir(spark, "whatif_scoring")
     _run_twice(lambda: whatif_stream.start_scoring(
         model,

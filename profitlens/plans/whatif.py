@@ -22,10 +22,10 @@ def parse_whatif_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whatif_linear_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request scored by the least-squares model, or an error row."""
-    return scoring.score(modelling._linear(spark, data_dir), parsed_requests(spark, data_dir))
+    return scoring.score(modelling.linear_model(spark, data_dir), parsed_requests(spark, data_dir))
 
 
 def whatif_forest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request scored by the trained forest, or an error row."""
-    model, _ = modelling._forest_and_split(spark, data_dir)
+    model, _ = modelling.forest_with_split(spark, data_dir)
     return scoring.score(model, parsed_requests(spark, data_dir))

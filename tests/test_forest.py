@@ -48,7 +48,7 @@ def test_noise_feature_ranks_last(spark):
 def test_saved_forest_reloads_and_predicts_alike(spark, small_dir):
     saved = modelling.forest_model_fit(spark, small_dir).first()
     assert saved["num_trees"] == 200 and saved["features"] == ["sales", "quantity", "discount"]
-    model, lines = modelling._forest_and_split(spark, small_dir)
+    model, lines = modelling.forest_with_split(spark, small_dir)
     test = lines.where("split = 'test'")
     again = models.FittedModel("forest", PipelineModel.load(saved["saved_to"]), model.features, model.label)
     a = {r["row_id"]: r["prediction"] for r in model.predict(test, keep=["row_id"]).collect()}

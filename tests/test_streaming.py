@@ -75,7 +75,7 @@ def test_running_stats_equal_batch_describe(spark, odd_dir, work):
 def test_streamed_scores_equal_batch_scores(spark, odd_dir, work):
     src, landing = os.path.join(odd_dir, "whatif_requests.parquet"), os.path.join(work, "landing")
     os.makedirs(landing)
-    model = modelling._linear(spark, odd_dir)
+    model = modelling.linear_model(spark, odd_dir)
     table, ckpt = os.path.join(work, "scores"), os.path.join(work, "ckpt")
     for start, stop in ((0.0, 0.3), (0.3, 1.0)):
         _land(src, landing, start, stop, 2)
