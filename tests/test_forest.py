@@ -60,6 +60,7 @@ def test_training_batch_linear_request_equals_direct_fit(spark, small_dir):
     out = {r["request_id"]: r for r in training.training_request_batch(spark, small_dir).collect()}
     valid = {r["request_id"] for r in training.training_request_validation(spark, small_dir).collect() if r["valid"]}
     assert set(out) == valid
+    assert all(r["error"] is None for r in out.values())
     first = out[10900000001]
     lines = modelling.exact_split_lines(spark, small_dir)
     model = models.fit_linear(lines.where("split = 'train'"), ["sales", "quantity", "discount"], "profit")
