@@ -44,7 +44,12 @@ def hash_split_lines(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
 
 
 def exact_split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split.exact_split(clean_lines(spark, data_dir), "row_id", SEED, TEST_FRACTION)
+    """Clean lines with the exact 20% hold-out, written once per session and table."""
+    return _remember(
+        spark,
+        ("exact_split", SEED, TEST_FRACTION, _table_token(data_dir)),
+        lambda: split.exact_split(clean_lines(spark, data_dir), "row_id", SEED, TEST_FRACTION),
+    )
 
 
 def _table_token(data_dir: str) -> tuple:
