@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+import math
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,6 +22,7 @@ from profitlens.operators.features import assembler, with_safe_features
 from profitlens.operators.roles import check_roles
 
 PREDICTION = "prediction"
+ROWS_PER_FOREST_PARTITION = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -118,12 +120,14 @@ def fit_forest(
     """Bagged regression trees trying every feature at each split.
 
     Spark draws each tree's bootstrap per partition, so the training rows are
-    hash-partitioned by key into a fixed number of partitions and sorted
-    within them: the same data and seed then give the same forest.
+    hash-partitioned by key and sorted within partitions. The partition count
+    depends only on the number of training rows (at least 8, one more per
+    million rows), not on session settings: the same data and seed then give
+    the same forest on any cluster.
     """
     check_roles(train, features, label)
     spark = train.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions or max(8, math.ceil(train.count() / ROWS_PER_FOREST_PARTITION))
     rf = RandomForestRegressor(
         featuresCol="features", labelCol="_label", predictionCol=PREDICTION,
         numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, seed=seed,

@@ -67,3 +67,19 @@ def test_training_batch_linear_request_equals_direct_fit(spark, small_dir):
     pred = model.predict(lines.where("split = 'test'"), keep=["profit"]).withColumnRenamed("profit", "actual")
     want = {r["Metric"]: r["Value"] for r in models.regression_metrics(pred).collect()}
     assert first["MSE"] == pytest.approx(want["MSE"], rel=1e-9) and first["R2"] == pytest.approx(want["R2"], rel=1e-9)
+
+
+def test_forest_does_not_depend_on_shuffle_partitions(spark):
+    # Made-up data for the test.
+    rows = [(i, float(i % 23), float((i * 5) % 7), float(2 * (i % 23) - (i * 5) % 7)) for i in range(500)]
+    df = spark.createDataFrame(rows, "row_id long, a double, b double, y double")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            model = models.fit_forest(df, ["a", "b"], "y", num_trees=10, max_depth=4)
+            out.append(sorted((r["row_id"], r["prediction"]) for r in model.predict(df, keep=["row_id"]).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert out[0] == out[1]
