@@ -106,3 +106,34 @@ def test_streamed_uploads_equal_batch_parse(spark, odd_dir, work):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     bad = uploads_stream.read_output(spark, quarantine)
     assert sorted(map(tuple, bad.collect())) == sorted(map(tuple, uploads.export_lines_quarantine(spark, odd_dir).collect()))
+
+
+def test_upload_batch_replayed_after_failure_writes_once(spark, odd_dir, work, monkeypatch):
+    from profitlens.sources import export_lines as exports
+
+    raw = spark.read.parquet(os.path.join(odd_dir, "export_lines.parquet"))
+    landing = os.path.join(work, "landing")
+    raw.write.parquet(os.path.join(landing, "a"))
+    table, quarantine, ckpt = (os.path.join(work, x) for x in ("table", "quarantine", "ckpt"))
+    real = exports.quarantined
+    calls = {"n": 0}
+
+    def failing_once(parsed):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("simulated failure after the accepted rows were written")
+        return real(parsed)
+
+    monkeypatch.setattr(exports, "quarantined", failing_once)
+
+    def run():
+        stream = lines_stream.read_stream(spark, landing + "/*", schema=EXPORT_LINES_SCHEMA)
+        uploads_stream.start_upload_ingest(stream, table, quarantine, ckpt).awaitTermination()
+
+    with pytest.raises(Exception):
+        run()
+    run()
+    got = uploads_stream.read_output(spark, table)
+    want = uploads.export_lines_parse(spark, odd_dir)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert uploads_stream.read_output(spark, quarantine).count() == uploads.export_lines_quarantine(spark, odd_dir).count()
