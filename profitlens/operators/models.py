@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+import json
 import math
 
 from pyspark import StorageLevel
@@ -33,6 +34,19 @@ class FittedModel:
     label: str
     params: dict = field(default_factory=dict)
 
+    def save(self, spark, path: str) -> None:
+        """Write the pipeline and, beside it, the kind, feature order, label and settings."""
+        self.pipeline.write().save(f"{path}/pipeline")
+        meta = [(self.kind, list(self.features), self.label, json.dumps(self.params, sort_keys=True))]
+        table = spark.createDataFrame(meta, "kind string, features array<string>, label string, params string")
+        table.coalesce(1).write.json(f"{path}/model")
+
+    @staticmethod
+    def load(spark, path: str) -> "FittedModel":
+        row = spark.read.json(f"{path}/model").first()
+        pipeline = PipelineModel.load(f"{path}/pipeline")
+        return FittedModel(row["kind"], pipeline, tuple(row["features"]), row["label"], json.loads(row["params"]))
+
     def predict(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep`` columns plus ``prediction`` for every row of ``df``."""
         safe = with_safe_features(df, self.features, keep=keep)

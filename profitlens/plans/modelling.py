@@ -214,7 +214,7 @@ def forest_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest and save it with its feature order to the shared folder."""
     model, lines = forest_with_split(spark, data_dir)
     path = new_run_dir(spark, "forest_model")
-    model.pipeline.write().save(path)
+    model.save(spark, path)
     forest = model.pipeline.stages[-1]
     row = (
         "forest", model.label, list(model.features), forest.getNumTrees, model.params["max_depth"],

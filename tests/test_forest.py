@@ -1,7 +1,6 @@
 """Forest jobs: held-out accuracy, importance properties and the saved model."""
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from profitlens.operators import models
@@ -50,7 +49,8 @@ def test_saved_forest_reloads_and_predicts_alike(spark, small_dir):
     assert saved["num_trees"] == 200 and saved["features"] == ["sales", "quantity", "discount"]
     model, lines = modelling.forest_with_split(spark, small_dir)
     test = lines.where("split = 'test'")
-    again = models.FittedModel("forest", PipelineModel.load(saved["saved_to"]), model.features, model.label)
+    again = models.FittedModel.load(spark, saved["saved_to"])
+    assert again.features == model.features and again.label == "profit" and again.params == model.params
     a = {r["row_id"]: r["prediction"] for r in model.predict(test, keep=["row_id"]).collect()}
     b = {r["row_id"]: r["prediction"] for r in again.predict(test, keep=["row_id"]).collect()}
     assert a == b
