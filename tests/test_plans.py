@@ -39,3 +39,18 @@ def test_no_pair_joins_and_no_row_python(spark, small_dir, job):
     plan = final_plan(job(spark, small_dir))
     for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert forbidden not in plan, forbidden
+
+
+def test_exact_split_rounds_read_only_the_hash(spark, small_dir, monkeypatch):
+    from profitlens.operators import selection, split
+
+    seen = []
+    real = selection.kth_smallest
+
+    def spy(values, *args, **kwargs):
+        seen.append(values._jdf.queryExecution().executedPlan().toString())
+        return real(values, *args, **kwargs)
+
+    monkeypatch.setattr(split, "kth_smallest", spy)
+    split.exact_split(modelling.clean_lines(spark, small_dir), "row_id", 42, 0.2).count()
+    assert seen and "ReadSchema: struct<_h:bigint>" in seen[0]
