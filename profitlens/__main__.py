@@ -14,6 +14,7 @@ from profitlens.plans.catalog import jobs
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and list or run a job; returns the exit status."""
     parser = argparse.ArgumentParser(prog="profitlens")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

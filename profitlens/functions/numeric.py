@@ -17,6 +17,7 @@ _EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
 
 def as_column(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -93,6 +93,7 @@ def line_counts(df: DataFrame, measures: Sequence[str], key: str = KEY) -> DataF
 
 
 def order_year(order_date: str = "order_date"):
+    """Calendar year of the order day (timestamps carry no zone)."""
     return F.year(F.col(order_date)).cast("int")
 
 

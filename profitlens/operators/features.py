@@ -19,6 +19,7 @@ def safe_names(features: Sequence[str]) -> list[str]:
 
 
 def with_safe_features(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns plus the features as doubles under positional names."""
     aliased = [F.col(f"`{f}`").cast("double").alias(a) for f, a in zip(features, safe_names(features))]
     return df.select(*[F.col(f"`{c}`") for c in keep], *aliased)
 
@@ -42,6 +43,7 @@ def fit_scaler(train: DataFrame, features: Sequence[str]):
 
 
 def scaler_rows(model, features: Sequence[str]) -> list[tuple[str, float, float]]:
+    """(feature, mean, sample stddev) rows of a fitted scaler."""
     return [(f, float(m), float(s)) for f, m, s in zip(features, model.mean.toArray(), model.std.toArray())]
 
 

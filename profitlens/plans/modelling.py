@@ -36,10 +36,12 @@ _MAX_FITS = 8
 
 
 def clean_lines(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
+    """Distinct order lines whose four measures are present, plus ``keep`` columns."""
     return cleaning.complete_lines(order_lines(spark, data_dir), MEASURES, keep=keep)
 
 
 def hash_split_lines(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
+    """Clean lines with the seeded hash split (test below 20% of the hash space)."""
     return split.weighted_split(clean_lines(spark, data_dir, keep), "row_id", SEED, TEST_FRACTION)
 
 

@@ -41,14 +41,17 @@ def summary_table_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quartiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact Q1, median and Q3 of each measure, each an observed value."""
     return profile.quartiles_exact(measure_lines(spark, data_dir), MEASURES)
 
 
 def quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch quartiles of each measure within a small rank error."""
     return profile.quartiles_approx(measure_lines(spark, data_dir), MEASURES, SKETCH_RELATIVE_ERROR)
 
 
 def value_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest and largest present value of each measure."""
     return profile.value_range(measure_lines(spark, data_dir), MEASURES)
 
 
@@ -59,35 +62,43 @@ def pearson_corr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations of all measure pairs over complete pairs, with two-decimal labels."""
     return profile.corr_matrix(measure_lines(spark, data_dir), CORR_COLUMNS, nulls="pairwise")
 
 
 def corr_matrix_null_as_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations of all measure pairs with missing values read as zero."""
     return profile.corr_matrix(measure_lines(spark, data_dir), CORR_COLUMNS, nulls="zero")
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows, distinct lines and lines complete enough to model."""
     return cleaning.line_counts(order_lines(spark, data_dir), MEASURES)
 
 
 def order_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per line key, re-delivered copies removed."""
     return cleaning.distinct_lines(order_lines(spark, data_dir))
 
 
 def redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line keys delivered more than once, how often and when first loaded."""
     return cleaning.redelivered(order_lines(spark, data_dir))
 
 
 def drop_missing_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct lines whose profit is present, the series the distribution view uses."""
     return cleaning.drop_missing(order_lines(spark, data_dir), "profit")
 
 
 def derive_order_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar year of each line's order day."""
     lines = cleaning.distinct_lines(order_lines(spark, data_dir), ["order_date"])
     return lines.select("row_id", cleaning.order_year().alias("order_year"))
 
 
 def derive_shipping_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from order to shipment for each line; negative kept, null without a ship day."""
     lines = cleaning.distinct_lines(order_lines(spark, data_dir), ["order_date", "ship_date"])
     return lines.select("row_id", cleaning.shipping_days().alias("shipping_days"))
 

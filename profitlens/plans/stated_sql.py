@@ -15,10 +15,12 @@ _SQL_DIR = Path(__file__).with_name("sql")
 
 
 def available() -> list[str]:
+    """Names of the jobs that have a statement."""
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def statement(name: str) -> str:
+    """The full DuckDB statement of a job, shared parts filled in."""
     text = (_SQL_DIR / f"{name}.sql").read_text()
     for other in available():
         if "{=" + other + "}" in text:

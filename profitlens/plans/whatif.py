@@ -12,6 +12,7 @@ WHATIF_INPUTS = {"sales": "sales_text", "quantity": "quantity_text", "discount":
 
 
 def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What-if requests with the three typed inputs parsed strictly."""
     return scoring.parse_inputs(read_table(spark, data_dir, "whatif_requests"), WHATIF_INPUTS)
 
 

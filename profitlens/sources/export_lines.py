@@ -145,10 +145,12 @@ def parse(export_lines: DataFrame) -> DataFrame:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The typed rows of accepted lines."""
     return parsed.where(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS)
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
+    """Rejected lines with their original text and reason."""
     return parsed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
 
 

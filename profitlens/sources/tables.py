@@ -88,4 +88,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines table of a data folder, with its declared schema."""
     return read_table(spark, data_dir, "order_lines")

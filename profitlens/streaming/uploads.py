@@ -17,6 +17,7 @@ from profitlens.sources import export_lines as exports
 
 def start_upload_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
+    """Start parsing upload lines per micro-batch into the accepted and quarantine tables."""
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = exports.parse(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:

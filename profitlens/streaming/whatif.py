@@ -18,6 +18,7 @@ from profitlens.operators.models import FittedModel
 
 def start_scoring(model: FittedModel, requests: DataFrame, inputs: Mapping[str, str], table: str,
                   checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start scoring a stream of what-if requests into the Parquet table at ``table``."""
     scored = scoring.score(model, scoring.parse_inputs(requests, inputs))
     writer = scored.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
