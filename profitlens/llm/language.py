@@ -43,15 +43,12 @@ class LanguageModel:
     words: LogFrequencies
     grams: list[LogFrequencies]
 
-    def score_word(self, word: str) -> np.ndarray:
-        """The word's log frequencies, or the mean of those of its longest known n-grams."""
-        row = self.words.row.get(word)
-        if row is not None:
-            return self.words.values[row]
+    def score_unseen(self, word: str) -> np.ndarray:
+        """For a word not seen in training: the mean log frequencies of its longest known n-grams."""
         for size, grams in zip(range(LONGEST_GRAM, 0, -1), reversed(self.grams)):
             found = [grams.row[g] for g in grams_of(word, size) if g in grams.row]
             if found:
-                return grams.values[found].mean(axis=0)
+                return np.add.reduce(grams.values[found]) / len(found)
         return np.zeros(len(self.languages))
 
 
@@ -100,19 +97,26 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def prepare() -> Callable[[str | None], tuple]:
         known = shared.value
-        cache: dict[str, np.ndarray] = {}
+        row = dict(known.words.row)  # of known words, then of unseen ones met in this task
+        scores = np.concatenate([known.words.values, np.empty((_CACHED_WORDS, len(known.languages)))])
 
         def identify(text: str | None) -> tuple:
+            nonlocal scores
             counts = Counter(_LETTERS.findall(text.lower())) if text and known.languages else {}
             if not counts or not any(map(str.isalpha, counts)) and not any(map(str.isalpha, text)):
                 return UNKNOWN, 0.0
-            if len(cache) > _CACHED_WORDS:
-                cache.clear()
-            for word in counts:
-                if word not in cache:
-                    cache[word] = known.score_word(word)
+            unseen = [word for word in counts if word not in row]
+            if len(row) + len(unseen) > len(scores):
+                row.clear()
+                row.update(known.words.row)
+                unseen = [word for word in counts if word not in row]
+            if len(row) + len(unseen) > len(scores):  # one text with more unseen words than the table holds
+                scores = np.concatenate([scores, np.empty((len(unseen), len(known.languages)))])
+            for word in unseen:
+                row[word] = len(row)
+                scores[row[word]] = known.score_unseen(word)
             weights = np.fromiter(counts.values(), np.float64, len(counts))
-            total = weights @ np.array(list(map(cache.__getitem__, counts))) / weights.sum()
+            total = weights @ scores[np.fromiter(map(row.__getitem__, counts), np.int64, len(counts))] / weights.sum()
             likelihood = np.exp(total - total.max())
             best = int(total.argmax())
             return known.languages[best], float(likelihood[best] / likelihood.sum())
