@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from profitlens.llm.texts import bounded_sample, per_text, slices
 
 BLOCK = 64
+FIRST_BLOCKS = 4
 _LETTERS = re.compile(r"[^\W\d_]+")
 _CACHED_QUERIES = 50_000
 
 
 @dataclass
 class ToxicExamples:
-    """The index: vectors (examples by words), blocks' greatest weights (words by blocks), labels and ids."""
+    """The index: vectors (words by examples), blocks' greatest weights (words by blocks), labels and ids."""
 
     words: dict[str, int]
     idf: np.ndarray
@@ -48,25 +49,27 @@ class ToxicExamples:
     def nearest(self, at: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of greatest cosine, ties by position, with their cosines.
 
-        Blocks are visited in the order of their upper bounds until no block
-        left can hold a better example.
+        The blocks of greatest upper bound give the cosine to beat; then only
+        blocks whose bound reaches it are scored.
         """
         bounds = weights @ self.greatest[at]
-        best, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < cosines[-1] - 1e-6:
-                break
-            start = block * BLOCK
-            found = self.vectors[start : start + BLOCK, at] @ weights
-            best = np.append(best, np.arange(start, start + len(found)))
-            cosines = np.append(cosines, found)
-            order = np.lexsort((best, -np.round(cosines, 6)))[:k]
-            best, cosines = best[order], cosines[order]
-        return best[cosines > 0], cosines[cosines > 0]
+        first = np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]
+        _, cosines = self._score(first, at, weights)
+        least = np.sort(cosines)[-k] if len(cosines) >= k else 0.0
+        examples, cosines = self._score(np.flatnonzero((bounds > 0) & (bounds >= least - 1e-5)), at, weights)
+        order = np.lexsort((examples, -np.round(cosines, 6)))[:k]
+        order = order[cosines[order] > 0]
+        return examples[order], cosines[order]
+
+    def _score(self, blocks: np.ndarray, at: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All examples of some blocks with their cosines."""
+        examples = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        examples = examples[examples < len(self.ids)]
+        return examples, weights @ self.vectors[at[:, None], examples]
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_words: int = 1_000, evidence: float = 20.0
+    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_words: int = 1_000, evidence: float = 20.0
 ) -> ToxicExamples:
     """Build the example index from labelled documents (``labels``: ``doc_id``, ``toxic``).
 
@@ -97,25 +100,25 @@ def fit_toxicity(
         strong = seen.withColumn("ratio", ratio).where(F.col("ratio") >= evidence) if n else seen.limit(0).withColumn("ratio", F.lit(0.0))
         vocabulary = strong.orderBy(F.desc("ratio"), "word").limit(max_words).collect()
         words = {row.word: i for i, row in enumerate(vocabulary)}
-        listed = F.array(*map(F.lit, words)) if words else F.array().cast("array<string>")
+        telling = docs.sparkSession.createDataFrame([(word,) for word in words], "word string")
         rows = (
-            examples.select("doc_id", "toxic", F.filter("words", lambda w: F.array_contains(listed, w)).alias("words"))
-            .where(F.size("words") > 0).orderBy("doc_id").collect()
+            examples.select("doc_id", "toxic", F.explode("words").alias("word")).join(F.broadcast(telling), "word")
+            .groupBy("doc_id", "toxic").agg(F.collect_list("word").alias("words")).orderBy("doc_id").collect()
         )
     finally:
         examples.unpersist()
     index = ToxicExamples(
-        words, np.log(1 + n / np.array([row.n for row in vocabulary], np.float64)), np.zeros((len(rows), len(words)), np.float32),
+        words, np.log(1 + n / np.array([row.n for row in vocabulary], np.float64)), np.zeros((len(words), len(rows)), np.float32),
         np.zeros((len(words), 0)), np.array([row.toxic for row in rows], np.float64), np.array([row.doc_id for row in rows], np.int64),
         (t + 0.5) / (n + 1) if n else 0.0, (t - sum(row.toxic for row in rows) + 0.5) / (n - len(rows) + 1) if n else 0.0,
     )
     for i, row in enumerate(rows):
         at, weights = index.vector(Counter(words[w] for w in row.words))
-        index.vectors[i, at] = weights
-    order = np.lexsort(index.vectors.T) if words else np.arange(len(rows))  # similar vectors side by side
-    index.vectors, index.toxic, index.ids = index.vectors[order], index.toxic[order], index.ids[order]
+        index.vectors[at, i] = weights
+    order = np.lexsort(index.vectors) if words else np.arange(len(rows))  # similar vectors side by side
+    index.vectors, index.toxic, index.ids = index.vectors[:, order], index.toxic[order], index.ids[order]
     if rows:
-        index.greatest = np.maximum.reduceat(index.vectors, np.arange(0, len(rows), BLOCK), axis=0).T.astype(np.float64)
+        index.greatest = np.maximum.reduceat(index.vectors, np.arange(0, len(rows), BLOCK), axis=1)
     return index
 
 

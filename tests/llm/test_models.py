@@ -37,7 +37,7 @@ def test_block_bounds_never_lose_a_neighbour(spark, documents, prose):
         at = chance.choice(len(index.words), 4, replace=False)
         at, weights = index.vector({int(i): int(chance.integers(1, 4)) for i in at})
         _, cosines = index.nearest(at, weights, 15)
-        every = np.sort(index.vectors[:, at] @ weights)[::-1][:15]
+        every = np.sort(weights @ index.vectors[at])[::-1][:15]
         assert np.allclose(cosines, every[every > 0], atol=2e-6)
 
 
