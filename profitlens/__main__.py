@@ -1,8 +1,7 @@
 """Command line: ``python -m profitlens list`` or ``python -m profitlens run JOB DATA_DIR``.
 
 ``run`` prints up to ``--rows`` rows, or writes the whole result as Parquet
-to ``--out``. ``--master`` picks a local master when no cluster session is
-configured.
+to ``--out``. Without ``--master`` the job runs where it was submitted.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("--rows", type=int, default=20)
     run.add_argument("--out", default=None, help="write the result as Parquet here instead of printing")
-    run.add_argument("--master", default="local[*]")
+    run.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
     catalog = jobs()
@@ -37,7 +36,8 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.master(args.master).appName(f"profitlens-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"profitlens-{args.job}")
+    spark = (builder.master(args.master) if args.master else builder).getOrCreate()
     result = catalog[args.job](spark, args.data_dir)
     if args.out:
         result.write.parquet(args.out)

@@ -3,22 +3,18 @@
 Clean lines are the order lines counted once per ``row_id`` whose sales,
 quantity, discount and profit are all present. The batch regression job uses
 the hash split of about 80/20; the training session uses an exact 20%
-hold-out. Fitted models are kept per input table and settings within the
-process, so importance, comparison and scoring reuse one fit.
+hold-out. Every job splits and fits on the table as it is when the job runs.
 """
 
 from __future__ import annotations
 
-from collections import OrderedDict
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from profitlens.operators import cleaning, features, models, split
 from profitlens.functions.formatting import format_fixed
-from profitlens.session import new_run_dir, table_path
+from profitlens.session import new_run_dir
 from profitlens.sources.tables import FEATURES, LABEL, MEASURES, order_lines
 
 SEED = 42
@@ -31,9 +27,6 @@ ENCODED_NAMES = {"ship_mode": "te_ship_mode", "segment": "te_segment", "market_r
 FOREST_TREES = 200
 FOREST_DEPTH = 8
 
-_FITS: OrderedDict = OrderedDict()
-_MAX_FITS = 8
-
 
 def clean_lines(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
     """Distinct order lines whose four measures are present, plus ``keep`` columns."""
@@ -46,34 +39,8 @@ def hash_split_lines(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
 
 
 def exact_split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean lines with the exact 20% hold-out, written once per session and table."""
-    return _remember(
-        spark,
-        ("exact_split", SEED, TEST_FRACTION, _table_token(data_dir)),
-        lambda: split.exact_split(clean_lines(spark, data_dir), "row_id", SEED, TEST_FRACTION),
-    )
-
-
-def _table_token(data_dir: str) -> tuple:
-    path = os.path.realpath(table_path(data_dir, "order_lines"))
-    try:
-        st = os.stat(path)
-        return path, st.st_mtime_ns, st.st_size
-    except OSError:
-        return (path,)
-
-
-def _remember(spark: SparkSession, key, build):
-    """A per-process cache of fits, keyed by application so a new session refits."""
-    key = (spark.sparkContext.applicationId, *key)
-    if key in _FITS:
-        _FITS.move_to_end(key)
-        return _FITS[key]
-    value = build()
-    _FITS[key] = value
-    while len(_FITS) > _MAX_FITS:
-        _FITS.popitem(last=False)
-    return value
+    """Clean lines with the exact 20% hold-out."""
+    return split.exact_split(clean_lines(spark, data_dir), "row_id", SEED, TEST_FRACTION)
 
 
 def weighted_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,12 +127,9 @@ def cleaned_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_model(spark: SparkSession, data_dir: str) -> models.FittedModel:
-    """The least-squares pipeline fitted on the hash split's training rows (cached)."""
-    def build():
-        train = hash_split_lines(spark, data_dir).where(F.col("split") == "train")
-        return models.fit_linear(train, FEATURES, LABEL)
-
-    return _remember(spark, ("linear", "hash", _table_token(data_dir)), build)
+    """The least-squares pipeline fitted on the hash split's training rows."""
+    train = hash_split_lines(spark, data_dir).where(F.col("split") == "train")
+    return models.fit_linear(train, FEATURES, LABEL)
 
 
 def linear_fit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,23 +157,10 @@ def identity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_with_split(spark: SparkSession, data_dir: str, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH):
-    """The forest fitted on the exact split's training rows, with the split lines (cached)."""
-    def build():
-        lines = exact_split_lines(spark, data_dir)
-        train = lines.where(F.col("split") == "train")
-        model = models.fit_forest(train, FEATURES, LABEL, num_trees=trees, max_depth=depth, seed=SEED)
-        return model, lines
-
-    return _remember(spark, ("forest", "exact", trees, depth, _table_token(data_dir)), build)
-
-
-def linear_with_exact_split(spark: SparkSession, data_dir: str):
-    """The least-squares pipeline on the exact split, with the split lines (cached)."""
-    def build():
-        lines = exact_split_lines(spark, data_dir)
-        return models.fit_linear(lines.where(F.col("split") == "train"), FEATURES, LABEL), lines
-
-    return _remember(spark, ("linear", "exact", _table_token(data_dir)), build)
+    """The forest fitted on the exact split's training rows, with the split lines."""
+    lines = exact_split_lines(spark, data_dir)
+    train = lines.where(F.col("split") == "train")
+    return models.fit_forest(train, FEATURES, LABEL, num_trees=trees, max_depth=depth, seed=SEED), lines
 
 
 def forest_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,12 +203,16 @@ def forest_importance_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares and the forest on one exact hold-out: MSE, RMSE, R2 each."""
-    linear, lines = linear_with_exact_split(spark, data_dir)
+    forest, lines = forest_with_split(spark, data_dir)
+    linear = models.fit_linear(lines.where(F.col("split") == "train"), FEATURES, LABEL)
     test = lines.where(F.col("split") == "test")
-    lin = linear.predict(test, keep=[LABEL]).withColumnRenamed(LABEL, "actual")
-    out = models.regression_metrics(lin).select(F.lit("linear").alias("model"), "Metric", "Value")
-    forest = models.regression_metrics(forest_actual_vs_predicted_view(spark, data_dir))
-    return out.unionByName(forest.select(F.lit("forest").alias("model"), "Metric", "Value"))
+    out = None
+    for name, model in (("linear", linear), ("forest", forest)):
+        predicted = model.predict(test, keep=[LABEL]).withColumnRenamed(LABEL, "actual")
+        rows = models.regression_metrics(predicted).select(F.lit(name).alias("model"), "Metric", "Value")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
 
 
 def profit_regression_script(spark: SparkSession, data_dir: str) -> DataFrame:

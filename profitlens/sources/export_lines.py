@@ -28,8 +28,9 @@ from profitlens.functions.numeric import (
     parse_integer_field,
 )
 
-# A comma with an even number of quotes after it lies outside quotes.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma, read from the left: quoted parts may hold commas, and an
+# unclosed quote reaches to the end. Possessive, so long fields need no recursion.
+_FIELD = ',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 _BOM = "﻿"
 NULL_MARKERS = ("", "NA")
 
@@ -60,7 +61,7 @@ def clean_text(line: Column, line_no: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Raw fields of a CSV line; quote-aware only when the line has a quote."""
-    return F.when(text.contains('"'), F.split(text, _SPLIT_OUTSIDE_QUOTES, -1)).otherwise(
+    return F.when(text.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)).otherwise(
         F.split(text, ",", -1)
     )
 
