@@ -7,7 +7,7 @@ from profitlens.plans import distribution, modelling, profiling, streams, traini
 _MODULES = (profiling, distribution, modelling, uploads, whatif, training, streams)
 _HELPERS = {"measure_lines", "clean_lines", "hash_split_lines", "exact_split_lines", "cleaned_table",
             "load_exports", "parsed_requests", "modelling_base", "validate", "run_request",
-            "linear_model", "forest_with_split", "linear_with_exact_split"}
+            "linear_model", "forest_with_split"}
 
 
 def jobs() -> dict:
