@@ -112,7 +112,8 @@ def first_lines(df: DataFrame, n: int = 5, key: str = KEY) -> DataFrame:
 
     Each task keeps only its ``n`` smallest distinct keys while streaming its
     batches, so at most ``n`` keys per task are exchanged however many copies a
-    key has; the chosen keys then select their rows with a broadcast semi-join.
+    key has. The chosen keys become a filter on the scan, so that Parquet skips
+    the row groups without them.
     """
     import numpy as np
     import pandas as pd
@@ -126,8 +127,8 @@ def first_lines(df: DataFrame, n: int = 5, key: str = KEY) -> DataFrame:
 
     key_type = df.schema[key].dataType.simpleString()
     candidates = df.select(key).mapInPandas(smallest, f"{key} {key_type}")
-    keys = candidates.distinct().orderBy(key).limit(n)
-    return distinct_lines(df.join(F.broadcast(keys), key, "left_semi"), key=key).orderBy(key)
+    keys = [row[key] for row in candidates.distinct().orderBy(key).limit(n).collect()]
+    return distinct_lines(df.where(F.col(key).isin(keys)), key=key).orderBy(key)
 
 
 def schema_rows(df: DataFrame) -> DataFrame:

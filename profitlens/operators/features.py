@@ -83,17 +83,14 @@ def fit_target_encoding(train: DataFrame, columns: Sequence[str], label: str) ->
 
 
 def apply_target_encoding(df: DataFrame, encodings: DataFrame, columns: Sequence[str], prefix: str = "te_",
-                          names: dict[str, str] | None = None, broadcast_rows: int = 1_000_000) -> DataFrame:
+                          names: dict[str, str] | None = None) -> DataFrame:
     """Replace each category by its encoding; null or unseen values get the fallback.
 
-    ``encodings`` should be materialized (it is read once per column). The
-    fallbacks are one number per column, read to the driver. The per-value
-    tables have one row per category; they are broadcast when the encoding
-    table has at most ``broadcast_rows`` rows (so a dominant category cannot
-    skew a shuffle join), and joined by shuffle beyond that.
+    ``encodings`` should be a written table (it is read once per column), so
+    that the planner knows its bytes and chooses the join by them. The
+    fallbacks are one number per column, read to the driver.
     """
     names = names or {}
-    small = encodings.count() <= broadcast_rows
     fallback = {
         r["column"]: r["encoding"]
         for r in collect_bounded(
@@ -108,7 +105,7 @@ def apply_target_encoding(df: DataFrame, encodings: DataFrame, columns: Sequence
         default = F.lit(fallback.get(c)).cast("double")
         out = (
             out.withColumn(f"_cat_{c}", normalized_category(c))
-            .join(F.broadcast(known) if small else known, f"_cat_{c}", "left")
+            .join(known, f"_cat_{c}", "left")
             .withColumn(names.get(c, f"{prefix}{c}"), F.coalesce(F.col(f"_enc_{c}"), default))
             .drop(f"_cat_{c}", f"_enc_{c}")
         )

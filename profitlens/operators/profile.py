@@ -62,8 +62,10 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stats.select(F.inline(_rows(DESCRIBE_ROWS, columns, lambda s, i: F.col(f"{s}_{i}"))))
 
 
-def summary_table(df: DataFrame, columns: Sequence[str], relative_error: float = 0.01) -> DataFrame:
-    """The eight-row report: describe rows plus approximate Q1, Q2, Q3.
+def summary_table(
+    df: DataFrame, columns: Sequence[str], relative_error: float = 0.01, by: Sequence[str] = ()
+) -> DataFrame:
+    """The eight-row report: describe rows plus approximate Q1, Q2, Q3; one report per group when ``by`` is given.
 
     Quartiles come from the mergeable quantile sketch of ``percentile_approx``
     in the same aggregate, so the report is one scan and one tiny exchange.
@@ -73,14 +75,14 @@ def summary_table(df: DataFrame, columns: Sequence[str], relative_error: float =
     for i, c in enumerate(columns):
         x = missing_to_null(F.col(_q(c)).cast("double"))
         aggs.append(F.percentile_approx(x, list(QUARTILES), accuracy).alias(f"q_{i}"))
-    stats = df.agg(*aggs)
+    stats = df.groupBy(*by).agg(*aggs)
 
     def value(label: str, i: int):
         if label in QUARTILE_ROWS:
             return F.col(f"q_{i}")[QUARTILE_ROWS.index(label)]
         return F.col(f"{label}_{i}")
 
-    return stats.select(F.inline(_rows(DESCRIBE_ROWS + QUARTILE_ROWS, columns, value)))
+    return stats.select(*by, F.inline(_rows(DESCRIBE_ROWS + QUARTILE_ROWS, columns, value)))
 
 
 def long_values(df: DataFrame, columns: Sequence[str], name: str = "column") -> DataFrame:

@@ -8,11 +8,15 @@ hold-out. Every job splits and fits on the table as it is when the job runs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from profitlens.operators import cleaning, features, models, split
+from profitlens.operators.roles import check_roles
 from profitlens.functions.formatting import format_fixed
 from profitlens.session import new_run_dir
 from profitlens.sources.tables import FEATURES, LABEL, MEASURES, order_lines
@@ -76,9 +80,16 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.standardize(hash_split_lines(spark, data_dir), FEATURES, stats, keep=["row_id", "split"])
 
 
+def _written(table: DataFrame, name: str) -> DataFrame:
+    """The table written once to the shared folder; later steps read only the columns they use."""
+    path = new_run_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def _encodings(lines: DataFrame) -> DataFrame:
-    """Fitted encodings, materialized once (one row per category value)."""
-    return features.fit_target_encoding(lines, CATEGORY_COLUMNS, LABEL).checkpoint(eager=True)
+    """Fitted encodings, written once (one row per category value)."""
+    return _written(features.fit_target_encoding(lines, CATEGORY_COLUMNS, LABEL), "encodings")
 
 
 def target_encoding_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +100,7 @@ def target_encoding_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_encoding_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean line's categories replaced by their training-row encodings."""
-    lines = hash_split_lines(spark, data_dir, keep=CATEGORY_COLUMNS).checkpoint(eager=True)
+    lines = _written(hash_split_lines(spark, data_dir, keep=CATEGORY_COLUMNS), "split_lines")
     enc = _encodings(lines.where(F.col("split") == "train"))
     out = features.apply_target_encoding(lines, enc, CATEGORY_COLUMNS, names=ENCODED_NAMES)
     return out.select("row_id", "split", "te_ship_mode", "te_segment", "te_region")
@@ -102,7 +113,7 @@ def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     the table describes the whole history; models that train on them should
     refit the encodings on their own training rows.
     """
-    lines = clean_lines(spark, data_dir, keep=["order_date", "ship_date", *CATEGORY_COLUMNS]).checkpoint(eager=True)
+    lines = _written(clean_lines(spark, data_dir, keep=["order_date", "ship_date", *CATEGORY_COLUMNS]), "clean_lines")
     enc = _encodings(lines)
     out = features.apply_target_encoding(lines, enc, CATEGORY_COLUMNS, names=ENCODED_NAMES)
     return out.select(
@@ -121,9 +132,7 @@ def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the cleaned modelling table, write it to the shared folder, read it back."""
-    path = new_run_dir(spark, "cleaned_table")
-    cleaned_table(spark, data_dir).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return _written(cleaned_table(spark, data_dir), "cleaned_table")
 
 
 def linear_model(spark: SparkSession, data_dir: str) -> models.FittedModel:
@@ -156,11 +165,19 @@ def identity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.identity_lines(linear_predict(spark, data_dir))
 
 
-def forest_with_split(spark: SparkSession, data_dir: str, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH):
-    """The forest fitted on the exact split's training rows, with the split lines."""
-    lines = exact_split_lines(spark, data_dir)
+def forest_with_split(
+    spark: SparkSession, data_dir: str, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH,
+    features: Sequence[str] = FEATURES, target: str = LABEL,
+):
+    """The forest fitted on the exact split's training rows, with the split lines.
+
+    A choice of columns that cannot be trained on is rejected before any job runs.
+    """
+    raw = order_lines(spark, data_dir)
+    check_roles(raw, features, target)
+    lines = split.exact_split(cleaning.complete_lines(raw, [*features, target]), "row_id", SEED, TEST_FRACTION)
     train = lines.where(F.col("split") == "train")
-    return models.fit_forest(train, FEATURES, LABEL, num_trees=trees, max_depth=depth, seed=SEED), lines
+    return models.fit_forest(train, features, target, num_trees=trees, max_depth=depth, seed=SEED), lines
 
 
 def forest_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,9 +204,77 @@ def forest_actual_vs_predicted_view(spark: SparkSession, data_dir: str) -> DataF
     return pred.select("row_id", F.col(LABEL).alias("actual"), "prediction")
 
 
-def forest_training_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out MSE, RMSE and R2 of the 200-tree forest on the exact split."""
-    return models.regression_metrics(forest_actual_vs_predicted_view(spark, data_dir))
+def forest_training_session(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES, target: str = LABEL,
+    trees: int = FOREST_TREES, depth: int = FOREST_DEPTH,
+) -> DataFrame:
+    """Held-out MSE, RMSE and R2 of a forest for the chosen columns on the exact split.
+
+    The forest and the held-out rows with their predictions are kept in the shared folder.
+    """
+    model, lines = forest_with_split(spark, data_dir, trees, depth, features, target)
+    folder = new_run_dir(spark, "forest_session")
+    model.save(spark, f"{folder}/model")
+    predicted = model.predict(lines.where(F.col("split") == "test"), keep=["row_id", target])
+    predicted.withColumnRenamed(target, "actual").write.parquet(f"{folder}/predictions")
+    return models.regression_metrics(spark.read.parquet(f"{folder}/predictions"))
+
+
+def _scores(model: models.FittedModel, test: DataFrame) -> dict[str, float | None]:
+    """Held-out MSE, RMSE and R2 by name."""
+    predicted = model.predict(test, keep=[model.label]).withColumnRenamed(model.label, "actual")
+    return {row["Metric"]: row["Value"] for row in models.regression_metrics(predicted).collect()}
+
+
+def forest_depth_sweep(
+    spark: SparkSession, data_dir: str, depths: Sequence[int] = (4, 6, 8, 10, 12, 16, 20), trees: int = FOREST_TREES
+) -> DataFrame:
+    """Held-out R2 and fit time by depth limit, with the best depth marked.
+
+    The training rows of the exact split are split once more, so its test rows
+    take no part in the choice.
+    """
+    train = exact_split_lines(spark, data_dir).where(F.col("split") == "train").drop("split")
+    lines = split.exact_split(train, "row_id", SEED, TEST_FRACTION)
+    fitted, held_out = lines.where(F.col("split") == "train"), lines.where(F.col("split") == "test")
+    sizes = fitted.count(), held_out.count()
+    rows = []
+    for depth in depths:
+        start = time.monotonic()
+        model = models.fit_forest(fitted, FEATURES, LABEL, num_trees=trees, max_depth=depth, seed=SEED)
+        seconds = time.monotonic() - start
+        rows.append((depth, *sizes, _scores(model, held_out)["R2"], seconds))
+    known = [row for row in rows if row[3] is not None]
+    best = max(known, key=lambda row: (row[3], -row[0]))[0] if known else None
+    return spark.createDataFrame(
+        [(*row, row[0] == best) for row in rows],
+        "max_depth int, fit_rows bigint, heldout_rows bigint, r2 double, fit_seconds double, chosen boolean",
+    )
+
+
+def yearly_backtest(
+    spark: SparkSession, data_dir: str, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH
+) -> DataFrame:
+    """Both models' error on each year after training on all years before it."""
+    path = new_run_dir(spark, "lines_by_year")
+    lines = clean_lines(spark, data_dir, keep=["order_date"]).withColumn("year", cleaning.order_year())
+    # Written by year, so that each fit reads only the years it may know.
+    lines.drop("order_date").repartition("year", F.pmod("row_id", F.lit(32))).write.partitionBy("year").parquet(path)
+    lines = spark.read.schema(lines.drop("order_date").schema).parquet(path)
+    sizes = sorted((row["year"], row["count"]) for row in lines.groupBy("year").count().collect())
+    rows, known = [], 0
+    for year, size in sizes:
+        if known:
+            train, test = lines.where(F.col("year") < year), lines.where(F.col("year") == year)
+            linear = _scores(models.fit_linear(train, FEATURES, LABEL), test)
+            forest = _scores(models.fit_forest(train, FEATURES, LABEL, num_trees=trees, max_depth=depth, seed=SEED), test)
+            rows.append((year, known, size, linear["RMSE"], linear["R2"], forest["RMSE"], forest["R2"]))
+        known += size
+    return spark.createDataFrame(
+        rows,
+        "test_year int, train_rows bigint, test_rows bigint, linear_rmse double, linear_r2 double, "
+        "forest_rmse double, forest_r2 double",
+    )
 
 
 def forest_importance_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,12 +299,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-
 def profit_regression_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch profit job end to end; returns the held-out metrics table.
 
-    Reads order lines with their declared schema, writes the summary table and
-    the correlation matrix to the shared folder, drops the columns the model
+    Reads order lines with their declared schema, writes the summary table, the
+    correlation matrix and the held-out predictions to the shared folder, drops the columns the model
     does not use, fits assemble-standardize-regress as one pipeline on the
     hash split's training rows and evaluates on its test rows.
     """
@@ -229,7 +313,7 @@ def profit_regression_script(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = order_lines(spark, data_dir)
     unused = [c for c in raw.columns if c not in ("row_id", *MEASURES)]
     # One de-duplicated pass feeds the report and the model; several actions read it.
-    measures = cleaning.measures_of_lines(raw.drop(*unused), MEASURES).checkpoint(eager=True)
+    measures = _written(cleaning.measures_of_lines(raw.drop(*unused), MEASURES), "measures")
     report_dir = new_run_dir(spark, "profit_report")
     profile.summary_table(measures, MEASURES, 0.001).write.parquet(f"{report_dir}/summary")
     profile.corr_matrix(measures, CORR_COLUMNS).write.parquet(f"{report_dir}/correlation")
@@ -238,5 +322,6 @@ def profit_regression_script(spark: SparkSession, data_dir: str) -> DataFrame:
     hashed = split.weighted_split(complete, "row_id", SEED, TEST_FRACTION)
     model = models.fit_linear(hashed.where(F.col("split") == "train"), FEATURES, LABEL)
     pred = model.predict(hashed.where(F.col("split") == "test"), keep=["row_id", LABEL])
-    models.regression_metrics(pred.withColumnRenamed(LABEL, "actual")).write.parquet(f"{report_dir}/metrics")
+    pred.withColumnRenamed(LABEL, "actual").write.parquet(f"{report_dir}/predictions")
+    models.regression_metrics(spark.read.parquet(f"{report_dir}/predictions")).write.parquet(f"{report_dir}/metrics")
     return spark.read.parquet(f"{report_dir}/metrics")

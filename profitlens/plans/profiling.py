@@ -35,6 +35,14 @@ def summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.summary_table(measure_lines(spark, data_dir), MEASURES, SKETCH_RELATIVE_ERROR)
 
 
+def profit_by_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile report for each customer segment and market region, whatever their case and padding."""
+    groups = ["segment", "market_region"]
+    lines = cleaning.distinct_lines(order_lines(spark, data_dir), [*MEASURES, *groups])
+    named = lines.select(*MEASURES, *[cleaning.normalized_category(c).alias(c) for c in groups])
+    return profile.summary_table(named, MEASURES, SKETCH_RELATIVE_ERROR, by=groups)
+
+
 def summary_table_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile report's eight rows with exact quartiles."""
     return profile.summary_table_exact(measure_lines(spark, data_dir), MEASURES)

@@ -34,18 +34,20 @@ def _run_twice(start) -> None:
 def order_lines_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct order lines appended to a table by a restartable stream."""
     run = new_run_dir(spark, "order_lines_ingest")
-    _run_twice(lambda: lines_stream.start_ingest(
-        lines_stream.read_stream(spark, _table_files(data_dir, "order_lines")), f"{run}/table", f"{run}/checkpoint"
-    ))
+    with lines_stream.state_on_disk(spark):
+        _run_twice(lambda: lines_stream.start_ingest(
+            lines_stream.read_stream(spark, _table_files(data_dir, "order_lines")), f"{run}/table", f"{run}/checkpoint"
+        ))
     return spark.read.parquet(f"{run}/table")
 
 
 def streaming_profit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-row summary of the measures, kept current as lines stream in."""
     run = new_run_dir(spark, "profit_stats")
-    _run_twice(lambda: lines_stream.start_stats(
-        lines_stream.read_stream(spark, _table_files(data_dir, "order_lines")), f"{run}/table", f"{run}/checkpoint"
-    ))
+    with lines_stream.state_on_disk(spark):
+        _run_twice(lambda: lines_stream.start_stats(
+            lines_stream.read_stream(spark, _table_files(data_dir, "order_lines")), f"{run}/table", f"{run}/checkpoint"
+        ))
     return spark.read.parquet(f"{run}/table")
 
 

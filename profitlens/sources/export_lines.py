@@ -145,9 +145,9 @@ def parse(export_lines: DataFrame) -> DataFrame:
     return typed.select(*keep, *[name for _, name, _ in EXPORT_COLUMNS], reason.alias("reason"))
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The typed rows of accepted lines."""
-    return parsed.where(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS)
+def accepted(parsed: DataFrame, *more: Column) -> DataFrame:
+    """The typed rows of accepted lines, with further columns derived from the parsed line."""
+    return parsed.where(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS, *more)
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:

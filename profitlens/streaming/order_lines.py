@@ -6,11 +6,14 @@ schema. Re-delivered copies are dropped by a streaming de-duplication on
 late a copy arrives. The Parquet file sink commits each micro-batch once
 through its own log, and the checkpoint records which input files were
 consumed, so a restart resumes where the last committed batch ended.
-For large key sets use the RocksDB state store provider.
+``state_on_disk`` keeps that store in RocksDB, beyond the executors' memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +23,21 @@ from profitlens.operators import profile
 from profitlens.sources.tables import MEASURES, ORDER_LINES_SCHEMA
 
 
+_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB; a checkpoint stays with the store it began with."""
+    before = spark.conf.get(_STORE)
+    spark.conf.set(_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STORE, before)
+
+
 def read_stream(spark: SparkSession, source: str, file_glob: str | None = None, max_files: int | None = None,
                 schema=ORDER_LINES_SCHEMA) -> DataFrame:
     """A stream of the Parquet files in ``source`` (optionally only those matching ``file_glob``)."""

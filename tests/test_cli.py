@@ -6,7 +6,7 @@ from profitlens.plans.catalog import jobs
 
 def test_catalog_lists_every_job():
     names = jobs()
-    assert len(names) == 56
+    assert len(names) == 60
     assert {"summary_table", "export_lines_parse", "model_comparison", "order_lines_stream_ingest"} <= set(names)
 
 
@@ -20,5 +20,5 @@ def test_run_writes_result(spark, small_dir, tmp_path):
 def test_list_shows_each_job_with_its_summary(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.strip().splitlines()
-    assert len(lines) == 56
+    assert len(lines) == 60
     assert all(len(line.split(None, 1)) == 2 for line in lines)
