@@ -83,14 +83,15 @@ class PassageIndex:
     def _dense(self, known: np.ndarray) -> np.ndarray:
         """Places of known q-grams that lie in a stretch dense enough for some passage."""
         before = np.concatenate([[0], np.cumsum(known, dtype=np.int32)])
-        inside = np.zeros(len(known) + 1, np.int32)
+        edges = np.zeros(len(known) + 1, np.int32)
         for size, fewest in self.classes:
-            ends = np.minimum(np.arange(len(known)) + size, len(known)) if len(known) < size else None
-            counts = before[ends] - before[:-1] if ends is not None else before[size:] - before[:-size]
-            starts = np.flatnonzero(counts >= fewest)
-            np.add.at(inside, starts, 1)
-            np.add.at(inside, np.minimum(starts + size, len(known)), -1)
-        return np.flatnonzero(known & (np.cumsum(inside[:-1]) > 0))
+            if len(known) <= size:
+                edges[0] += before[-1] >= fewest
+                continue
+            dense = before[size:] - before[:-size] >= fewest
+            edges[: len(dense)] += dense
+            edges[size:] -= dense
+        return np.flatnonzero(known & (np.cumsum(edges[:-1]) > 0))
 
     def search(self, text: str) -> dict[int, tuple[int, int]]:
         """Fewest edits and the place, by passage number, of every passage found in a folded text."""
@@ -101,12 +102,16 @@ class PassageIndex:
         low, high = np.searchsorted(self.grams, grams[at], "left"), np.searchsorted(self.grams, grams[at], "right")
         shared = np.repeat(low - np.concatenate([[0], np.cumsum(high - low)[:-1]]), high - low) + np.arange((high - low).sum())
         passage, diagonal = self.passage[shared], np.repeat(at, high - low) - self.place[shared]
+        if not len(passage):  # the small table let a few pass that no passage holds
+            return {}
         step = self.step[passage]
         found: dict[int, tuple[int, int]] = {}
         for shift in (0, 1):  # bands overlap by half, so edits never divide a match between two
             band = (diagonal + shift * step) // (2 * step)
-            pairs, counts = np.unique(np.stack([passage, band]), axis=1, return_counts=True)
-            for number, place in pairs[:, counts >= self.needed[pairs[0]]].T.tolist():
+            lowest, width = band.min(), np.ptp(band) + 1
+            pairs, counts = np.unique(passage * width + (band - lowest), return_counts=True)
+            full = pairs[counts >= self.needed[pairs // width]]
+            for number, place in zip((full // width).tolist(), (full % width + lowest).tolist()):
                 p, step_of = self.passages[number], int(self.step[number])
                 start = max(0, (2 * place - shift) * step_of - p.edits)
                 region = text[start : start + len(p.text) + 4 * step_of]
