@@ -2,7 +2,7 @@
 
 Labelled texts are TF-IDF vectors over the words that tell the labels apart.
 Each text is compared with them by exact cosine; the nearest ones vote with
-their similarity as weight, and are returned as evidence. Examples lie in
+their cubed similarity as weight, and are returned as evidence. Examples lie in
 blocks of similar vectors. An inverted index holds the greatest weight of
 every word per block, so most blocks are ruled out without a look inside.
 """
@@ -125,8 +125,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, index: ToxicExamples, neighbours: int = 15) -> DataFrame:
     """``doc_id, score, similar`` for every whole text; ``similar`` holds the ids of the three nearest examples.
 
-    The score is the similarity-weighted share of toxic examples among the
-    nearest ones, with the overall rate as one more vote of half weight. Texts
+    The score is the share of toxic examples among the nearest ones, weighted
+    by their cubed similarity, with the overall rate as one more vote of half weight. Texts
     without any telling word (null and empty ones too) get the toxic rate of
     the examples without one.
     """
@@ -149,7 +149,8 @@ def _scorer(docs: DataFrame, index: ToxicExamples, neighbours: int) -> Callable[
                 if len(cache) > _CACHED_QUERIES:
                     cache.clear()
                 best, cosines = known.nearest(*known.vector(dict(query)), neighbours)
-                vote = (cosines @ known.toxic[best] + 0.5 * known.base_rate) / (cosines.sum() + 0.5)
+                weights = cosines**3  # a single shared word says little, several say much
+                vote = (weights @ known.toxic[best] + 0.5 * known.base_rate) / (weights.sum() + 0.5)
                 cache[query] = float(vote), known.ids[best[:3]].tolist()
             return cache[query]
 
