@@ -4,10 +4,10 @@ Inputs are long-form ``(column, value)`` rows of present values, so several
 columns are profiled in one job. Per-column statistics are one tiny
 aggregate (one row per column) that is broadcast back to the values.
 
-KDE evaluates ``sum_v exp(-((x - v) / h)^2 / 2)`` at every grid point. Each
-task folds its rows into one partial sum per grid point with NumPy (equal
-values are merged first), so the shuffle carries ``points`` rows per task
-and column, never pairs of rows. The binned variant first merges values onto
+KDE evaluates ``sum_v exp(-((x - v) / h)^2 / 2)`` at every grid point. Equal
+values are counted by an aggregate; each task then folds its values into one
+partial sum per grid point with NumPy, so the last shuffle carries ``points``
+rows per task and column, never pairs of rows. The binned variant first merges values onto
 a fine grid (spacing ``h / 10``, linear binning) with a partial aggregate,
 which bounds the kernel work by the value range instead of the row count.
 """
@@ -129,9 +129,12 @@ def _curve(weighted: DataFrame, stats: DataFrame, points: int) -> DataFrame:
 
 
 def gaussian_kde(values: DataFrame, points: int = 500) -> DataFrame:
-    """Exact Gaussian KDE with Scott's bandwidth on ``points`` from min to max."""
+    """Exact Gaussian KDE with Scott's bandwidth on ``points`` from min to max.
+
+    Equal values are counted first, so the kernel runs once per distinct value.
+    """
     stats = _bandwidth(_stats(values))
-    weighted = values.select("column", "value", F.lit(1.0).alias("weight"))
+    weighted = values.groupBy("column", "value").agg(F.count(F.lit(1)).cast("double").alias("weight"))
     return _curve(weighted, stats, points)
 
 

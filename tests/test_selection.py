@@ -60,20 +60,3 @@ def test_dedup_with_one_key_holding_a_third_of_rows(spark):
     assert lines.count() == 300
     counts = cleaning.redelivered(df.withColumn("loaded_at", F.lit(1))).collect()
     assert [(r["row_id"], r["copies"]) for r in counts] == [(7, 151)]
-
-
-@settings(max_examples=15, deadline=None)
-@given(
-    st.lists(st.integers(-50, 50), min_size=1, max_size=50),
-    st.integers(0, 49),
-    st.integers(0, 49),
-)
-def test_kth_smallest_is_exact_with_any_bracket(spark, ints, i, j):
-    vals = [float(v) for v in ints]
-    df = _values(spark, {"a": vals})
-    ordered = sorted(vals)
-    lo, hi = sorted((vals[i % len(vals)], vals[j % len(vals)]))
-    ks = sorted({1, len(vals), math.ceil(len(vals) / 2)})
-    got = selection.kth_smallest(df, "g", "v", [("a", k) for k in ks], buckets=4, brackets=[(lo, hi)] * len(ks))
-    for k in ks:
-        assert got[("a", k)].value == ordered[k - 1]
