@@ -47,8 +47,8 @@ def sentences_of(text: str) -> list[str]:
 def runs_of(sentences: list[str]) -> tuple[list[int], list[int], list[int]]:
     """Hash, first and last sentence plus one of every run; a shorter text is one run.
 
-    A run of too few words is extended, once onward and once backward, until it
-    has enough. So the short sentences at both ends of a repeated passage belong to a run too.
+    A run of few words is also extended, once onward and once backward, until it
+    has ``LEAST_WORDS``. Runs without a word, such as blank lines, do not count.
     """
     words = [s.lower().split() for s in sentences]
     hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(w)) for w in words], np.uint64)
@@ -57,11 +57,11 @@ def runs_of(sentences: list[str]) -> tuple[list[int], list[int], list[int]]:
     n = len(sentences) - run + 1
     spans = sum((hashes[k : k + n] * _MIX[k] for k in range(run)), np.zeros(n, np.uint64))
     spans = (spans ^ (spans >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    enough = before[run:] - before[:n] >= LEAST_WORDS
-    starts = np.flatnonzero(enough)
+    n_words = before[run:] - before[:n]
+    starts = np.flatnonzero(n_words)
     found, stops = spans[starts].view(np.int64).tolist(), (starts + run).tolist()
     starts = starts.tolist()
-    few = np.flatnonzero(~enough)
+    few = np.flatnonzero(n_words < LEAST_WORDS)
     onward = np.searchsorted(before, before[few] + LEAST_WORDS)
     backward = np.searchsorted(before, before[few + run] - LEAST_WORDS, "right") - 1
     longer = {(i, j) for i, j in zip(few.tolist(), onward.tolist()) if j <= len(sentences)}

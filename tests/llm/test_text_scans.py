@@ -97,6 +97,14 @@ def test_repeated_sentences_stay_at_their_first_place(documents, odd_texts, pros
     assert RUN == 3 and all("".join(sentences_of(t or "")) == (t or "") for _, t in texts)
 
 
+def test_short_repeated_sentences_count_too(documents, prose):
+    texts = [(1, "Die tz."), (2, "Die tz."), (3, " \n "), (4, " \n ")]
+    texts += [(i, f"{prose(i, 20)}.\nGo on. Stop here. Well done.\n{prose(900 + i, 25)}.") for i in (10, 11)]
+    found = {r.doc_id: r.text for r in drop_repeated_sentences(documents(texts)).collect()}
+    assert (found[1], found[2], found[3], found[4]) == ("Die tz.", "", " \n ", " \n ")
+    assert "Stop here." in found[10] and "Stop here." not in found[11] and found[11].startswith(prose(11, 20))
+
+
 def test_empty_tables(spark, documents):
     none, benchmark = documents([]), spark.createDataFrame([], "item_id bigint, text string")
     for result in (scan_licenses(none), filter_quality(none), find_leaks(none, benchmark), drop_leaks(none, benchmark), drop_repeated_sentences(none)):
