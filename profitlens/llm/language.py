@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from profitlens.llm.texts import bounded_sample, per_text
+from profitlens.llm.texts import per_text
 
 UNKNOWN = "und"
 LONGEST_GRAM = 5
@@ -57,15 +57,18 @@ def grams_of(word: str, size: int) -> list[str]:
     return [padded[i : i + size] for i in range(len(padded) - size + 1)]
 
 
-def fit_languages(docs: DataFrame, max_documents: int = 20_000, words_per_language: int = 20_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, max_per_language: int = 20_000, words_per_language: int = 20_000) -> LanguageModel:
     """Learn from the ``text`` and non-null ``lang`` of ``docs``.
 
-    At most about ``max_documents`` documents, chosen by a hash of their id,
-    are counted, and the most frequent ``words_per_language`` words of each
+    At most about ``max_per_language`` documents of each language, chosen by a
+    hash of their id, are counted, so a rare language keeps all of its own, and the most frequent ``words_per_language`` words of each
     language are kept, so the model's size is bounded. Without a usable text
     the model knows no language.
     """
-    sample = bounded_sample(docs.where("lang is not null and text is not null"), "doc_id", max_documents)
+    known = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    shares = known.groupBy("lang").agg((max_per_language / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64(F.lit(42), "doc_id"), F.lit(1_000_000)) / 1_000_000
+    sample = known.join(F.broadcast(shares), "lang").where(place < F.col("share"))
     counted = (
         sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
         .where("word != ''").groupBy("lang", "word").agg(F.count("*").alias("n"))

@@ -83,3 +83,10 @@ def test_every_text_is_restored(documents, odd_texts):
     decoded = sorted(((r.doc_id, r.text) for r in decode_documents(encoded).collect()), key=str)
     assert decoded == sorted(((i, t or "") for i, t in odd_texts), key=str)
     assert encode_documents(documents([])).count() == 0
+
+
+def test_rare_language_keeps_its_documents(spark):
+    """Texts made up for the test."""
+    rows = [(i, f"the house number {i}", "en") for i in range(2000)] + [(5000 + i, "talo on vanha", "fi") for i in range(3)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), 20)
+    assert model.languages == ["en", "fi"] and "talo" in model.words.row
