@@ -1,7 +1,7 @@
 """Command line: ``python -m profitlens list`` or ``python -m profitlens run JOB DATA_DIR``.
 
 ``run`` prints up to ``--rows`` rows, or writes the whole result as Parquet
-to ``--out``. Without ``--master`` the job runs where it was submitted.
+to ``--out``, or a small one as a single local CSV file to ``--csv``. Without ``--master`` the job runs where it was submitted.
 """
 
 from __future__ import annotations
@@ -9,8 +9,11 @@ from __future__ import annotations
 import argparse
 import sys
 
+from profitlens.operators.results import to_pandas_bounded
 from profitlens.plans.catalog import jobs
 
+CSV_ROWS = 100_000
+
 
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line and list or run a job; returns the exit status."""
@@ -22,6 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("--rows", type=int, default=20)
     run.add_argument("--out", default=None, help="write the result as Parquet here instead of printing")
+    run.add_argument("--csv", default=None, help=f"write a result of at most {CSV_ROWS} rows as one local CSV file")
     run.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -41,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     result = catalog[args.job](spark, args.data_dir)
     if args.out:
         result.write.parquet(args.out)
+    elif args.csv:
+        to_pandas_bounded(result, CSV_ROWS).to_csv(args.csv, index=False)
     else:
         result.show(args.rows, truncate=False)
     return 0

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, as $ would also match before a final line break.
 # A plain finite number as typed: optional sign, ASCII digits with at most one
 # decimal point (at least one digit), optional exponent with optional sign.
-PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An optional sign and ASCII digits, for integer fields.
-PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Characters trimmed from typed input: space, tab, carriage return, line feed.
-_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+\z"
 
 
 def as_column(c: Column | str) -> Column:
@@ -67,4 +68,4 @@ def parse_integer_field(c: Column | str, type_name: str) -> Column:
 def parse_date_field(c: Column | str) -> Column:
     """A ``yyyy-mm-dd`` field to a date; null unless a valid calendar day."""
     text = as_column(c)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))

@@ -110,24 +110,18 @@ def normalized_category(c: str):
 def first_lines(df: DataFrame, n: int = 5, key: str = KEY) -> DataFrame:
     """The ``n`` distinct lines with the smallest keys, all columns, in key order.
 
-    Each task keeps only its ``n`` smallest distinct keys while streaming its
-    batches, so at most ``n`` keys per task are exchanged however many copies a
-    key has. The chosen keys become a filter on the scan, so that Parquet skips
-    the row groups without them.
+    Only the key column is read for the choice, and every task passes on at
+    most ``n`` keys. When copies fill the first ``n`` places, the search goes
+    on above the last key found. The chosen keys become a filter on the scan,
+    so that Parquet skips the row groups without them.
     """
-    import numpy as np
-    import pandas as pd
-
-    def smallest(batches):
-        best = np.array([], dtype=np.int64)
-        for pdf in batches:
-            ids = pdf[key].dropna().to_numpy(dtype=np.int64)
-            best = np.unique(np.concatenate([best, ids]))[:n]
-        yield pd.DataFrame({key: best})
-
-    key_type = df.schema[key].dataType.simpleString()
-    candidates = df.select(key).mapInPandas(smallest, f"{key} {key_type}")
-    keys = [row[key] for row in candidates.distinct().orderBy(key).limit(n).collect()]
+    keys: list = []
+    while len(keys) < n:
+        above = F.col(key) > keys[-1] if keys else F.col(key).isNotNull()
+        found = df.select(key).where(above).orderBy(key).limit(n).collect()
+        if not found:
+            break
+        keys = [*keys, *sorted({row[key] for row in found})][:n]
     return distinct_lines(df.where(F.col(key).isin(keys)), key=key).orderBy(key)
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from profitlens.plans import distribution, modelling, profiling, streams, training, uploads, whatif
+from profitlens.plans import distribution, modelling, profiling, sales, streams, training, uploads, whatif
 
-_MODULES = (profiling, distribution, modelling, uploads, whatif, training, streams)
+_MODULES = (profiling, distribution, sales, modelling, uploads, whatif, training, streams)
 _HELPERS = {"measure_lines", "clean_lines", "hash_split_lines", "exact_split_lines", "cleaned_table",
             "load_exports", "parsed_requests", "modelling_base", "validate", "run_request",
             "linear_model", "forest_with_split"}

@@ -1,12 +1,15 @@
 import os
 
+import pytest
+
 from profitlens.__main__ import main
+from profitlens.operators.results import ResultTooLarge
 from profitlens.plans.catalog import jobs
 
 
 def test_catalog_lists_every_job():
     names = jobs()
-    assert len(names) == 60
+    assert len(names) == 63
     assert {"summary_table", "export_lines_parse", "model_comparison", "order_lines_stream_ingest"} <= set(names)
 
 
@@ -17,8 +20,17 @@ def test_run_writes_result(spark, small_dir, tmp_path):
     assert main(["run", "no_such_job", small_dir]) == 2
 
 
+def test_run_saves_a_small_result_as_one_csv_file(spark, small_dir, tmp_path, monkeypatch):
+    out = tmp_path / "corr.csv"
+    assert main(["run", "corr_matrix", small_dir, "--csv", str(out)]) == 0
+    assert len(out.read_text().splitlines()) == 17
+    monkeypatch.setattr("profitlens.__main__.CSV_ROWS", 15)
+    with pytest.raises(ResultTooLarge):
+        main(["run", "corr_matrix", small_dir, "--csv", str(out)])
+
+
 def test_list_shows_each_job_with_its_summary(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.strip().splitlines()
-    assert len(lines) == 60
+    assert len(lines) == 63
     assert all(len(line.split(None, 1)) == 2 for line in lines)

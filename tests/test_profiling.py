@@ -1,5 +1,6 @@
 import pytest
 
+from profitlens.operators import cleaning
 from profitlens.plans import profiling, stated_sql
 from tests.oracle import assert_matches
 
@@ -74,3 +75,11 @@ def test_sketch_summary_matches_exact_rows(spark, odd_dir):
         vals = [r[c] for r in lines if r[c] is not None]
         for p, label in ((0.25, "Q1"), (0.5, "Q2"), (0.75, "Q3")):
             assert _within_rank(vals, sketch[label][c], p)
+
+
+def test_preview_goes_on_above_copies(spark):
+    rows = [(k, "x") for k in (4, 9, 1, 1, 1, 1, 1, 1, 7, 7)] + [(None, "y")]
+    df = spark.createDataFrame(rows, "row_id long, v string")
+    assert [r["row_id"] for r in cleaning.first_lines(df, 3).collect()] == [1, 4, 7]
+    assert [r["row_id"] for r in cleaning.first_lines(df, 5).collect()] == [1, 4, 7, 9]
+    assert cleaning.first_lines(df.limit(0), 3).count() == 0

@@ -190,3 +190,26 @@ def test_export_report_summarizes_accepted_rows(spark, odd_dir):
         assert report["mean"][col] == pytest.approx(statistics.fmean(vals), rel=1e-9)
         assert report["stddev"][col] == pytest.approx(statistics.stdev(vals), rel=1e-9)
         assert (report["min"][col], report["max"][col]) == (min(vals), max(vals))
+
+
+def test_a_value_must_not_end_in_a_line_break(spark):
+    from profitlens.functions import numeric
+
+    # Made-up fields: one carriage return too many is left after the line's own was removed.
+    fields = spark.createDataFrame([("3", "2020-01-02"), ("3\r", "2020-01-02\r"), ("3\n", "2020-01-02\u2028")], "n string, d string")
+    parsed = fields.select(
+        numeric.parse_integer_field("n", "int"), numeric.parse_decimal_field("n"), numeric.parse_date_field("d").cast("string")
+    )
+    assert [tuple(r) for r in parsed.collect()] == [(3, 3.0, "2020-01-02"), (None, None, None), (None, None, None)]
+
+
+def test_loaded_csv_reports_types_from_values(spark, tmp_path):
+    # Made-up numbers for the test: beyond 32 bits, beyond 64 bits, doubles in scientific notation, no value at all.
+    rows = ["a,b,c,d,e,f", "1,3000000000,99999999999999999999,1.5E9,,2.0", "2,4,5,,,", "-7,4,5,2.0E9,,4.0"]
+    (tmp_path / "t.csv").write_text("\n".join(rows) + "\n")
+    got = [tuple(r) for r in uploads.load_cleaned_csv(spark, str(tmp_path / "t.csv")).orderBy("position").collect()]
+    assert [r[:5] for r in got] == [
+        (1, "a", "int", 3, 3), (2, "b", "bigint", 3, 3), (3, "c", "double", 3, 3), (4, "d", "double", 3, 2),
+        (5, "e", "string", 3, 0), (6, "f", "double", 3, 2),
+    ]
+    assert (got[3][5], got[4][5], got[5][5]) == (1.75e9, None, 3.0)
