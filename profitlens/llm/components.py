@@ -17,7 +17,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     groups = None
     while groups is None or not links.isEmpty():
         both = links.select(F.col("a").alias("key"), F.col("b").alias("near")).union(links.select("b", "a"))
-        merged = _ends(both.groupBy("key").agg(F.least("key", F.min("near")).alias("root")))
+        merged = chain_ends(both.groupBy("key").agg(F.least("key", F.min("near")).alias("root")))
         if groups is None:
             groups = merged
         else:
@@ -32,7 +32,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return groups.checkpoint()
 
 
-def _ends(steps: DataFrame) -> DataFrame:
+def chain_ends(steps: DataFrame) -> DataFrame:
     """Follow ``key`` to ``root`` until it leads no further; every pass doubles the distance."""
     steps = steps.checkpoint()
     while True:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitlens.llm import (
-    decontamination, language, licenses, near_duplicates, quality, repeated_passages, sentence_spans, tokenization,
-    toxicity,
+    decontamination, language, licenses, near_duplicates, quality, repeated_passages, sentence_spans, sharding,
+    tokenization, toxicity,
 )
 from profitlens.llm.texts import held_out
 from profitlens.session import table_path
@@ -66,3 +66,10 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without runs of sentences that stood earlier in the corpus."""
     return sentence_spans.drop_repeated_sentences(_table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard of eight with near-equal bytes, and its place there."""
+    shards = sharding.shard_documents(_table(spark, data_dir, "documents"), 8)
+    # Sizes decide, so a further shard would take rows from all others.
+    return shards.withColumn("law", F.lit("bytes")).withColumn("grown_shard", F.lit(None).cast("int"))
