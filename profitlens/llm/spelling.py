@@ -3,7 +3,9 @@
 The shorter word of a pair is cut into two disjoint chunks. One inserted,
 deleted or replaced character leaves one of them whole, and moves it by at most
 one place. So the longer word offers its positional grams, and a join of chunks
-with grams within a shift of one finds every pair. An edit distance decides.
+with grams within a shift of one finds every pair. As many words share a short
+chunk, each is joined together with the half of the other one that the edit
+also left whole. An edit distance decides.
 """
 
 from __future__ import annotations
@@ -56,29 +58,33 @@ def count_words(docs: DataFrame, shortest: int = 5, fewest: int = 3) -> DataFram
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest)
 
 
-def _key(owner_length: Column, side: int, chunk: Column) -> Column:
-    return F.struct(owner_length.alias("length"), F.lit(side).alias("side"), chunk.alias("chunk"))
+def _whole_parts(length: Column) -> Column:
+    """What an edit in each quarter of an owner of ``length`` letters leaves whole, at both ends of ``word``.
+
+    An edit in the first two quarters leaves the second chunk whole, one in the
+    last two the first chunk. The end of the word moves with the edit.
+    """
+    cuts = [F.floor(length * quarter / 4).cast("int") for quarter in range(5)]
+    return F.array(*[
+        F.struct(
+            length.alias("length"), F.lit(quarter).alias("quarter"),
+            F.left("word", cuts[quarter]).alias("start"), F.right("word", length - cuts[quarter + 1]).alias("end"),
+        )
+        for quarter in range(4)
+    ])
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
     """``a, n_a, b, n_b``: every pair of different words with an edit distance of one, once."""
     length = F.char_length("word")
-    half = F.floor(length / 2).cast("int")
-    chunks = words.select(
-        F.col("word").alias("a"), F.col("n").alias("n_a"),
-        F.explode(F.array(_key(length, 0, F.left("word", half)), _key(length, 1, F.right("word", length - half)))).alias("key"),
-    )
-    # The chunk's owner is as long as this word or one letter shorter: an equal first chunk stands at the
-    # same place, an equal second one at the same distance from the end, which is a shift of at most one.
-    grams = []
-    for owner in (length, length - 1):
-        first = F.floor(owner / 2).cast("int")
-        grams += [_key(owner, 0, F.left("word", first)), _key(owner, 1, F.right("word", owner - first))]
-    offered = words.select(F.col("word").alias("b"), F.col("n").alias("n_b"), F.explode(F.array(*grams)).alias("key"))
-    first = F.floor(F.col("key.length") / 2).cast("int")
-    # A pair of equal length is compared once, and not again by its second chunk when the first is equal too.
+    chunks = words.select(F.col("word").alias("a"), F.col("n").alias("n_a"), F.explode(_whole_parts(length)).alias("key"))
+    # The chunks' owner is as long as this word or one letter shorter.
+    grams = F.concat(_whole_parts(length), _whole_parts(length - 1))
+    offered = words.select(F.col("word").alias("b"), F.col("n").alias("n_b"), F.explode(grams).alias("key"))
+    # Of two words of one length, the first in order owns the chunks. A pair that an earlier quarter also joins came up there.
     once = (F.char_length("a") < F.char_length("b")) | (F.col("a") < F.col("b"))
-    again = (F.col("key.side") == 1) & (F.left("a", first) == F.left("b", first))
+    rest = F.col("key.length") - F.floor(F.col("key.length") * F.col("key.quarter") / 4).cast("int")
+    again = (F.col("key.quarter") > 0) & (F.right("a", rest) == F.right("b", rest))
     return (
         chunks.join(offered, "key").where(once & ~again & (F.levenshtein("a", "b", 1) == 1)).select("a", "n_a", "b", "n_b")
     )
