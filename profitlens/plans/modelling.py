@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from profitlens.operators import cleaning, features, models, split
+from profitlens.operators import cleaning, features, full_depth, models, ranges, split
 from profitlens.operators.roles import check_roles
 from profitlens.functions.formatting import format_fixed
 from profitlens.session import new_run_dir
@@ -27,9 +27,10 @@ CATEGORY_COLUMNS = ["ship_mode", "segment", "market_region"]
 ENCODED_NAMES = {"ship_mode": "te_ship_mode", "segment": "te_segment", "market_region": "te_region"}
 
 # Forest settings of the training session: 200 trees, every feature at each
-# split. Depth is bounded (Spark's limit is 30); 8 keeps a 200-tree fit practical.
+# split. Of the depths that forest_depth_sweep tries, 4 predicts held-out lines best on
+# large tables; a few hundred lines favour deeper trees by a small margin.
 FOREST_TREES = 200
-FOREST_DEPTH = 8
+FOREST_DEPTH = 4
 
 
 def clean_lines(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
@@ -252,6 +253,14 @@ def forest_depth_sweep(
     )
 
 
+def full_depth_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and error of every tree of a forest without a depth limit, and of the forest as tree 0.
+
+    The trees are kept in the shared folder, as a table of nodes.
+    """
+    return full_depth.forest_report(*full_depth.fit_full_depth(exact_split_lines(spark, data_dir), FEATURES, LABEL, FOREST_TREES, SEED))
+
+
 def yearly_backtest(
     spark: SparkSession, data_dir: str, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH
 ) -> DataFrame:
@@ -277,6 +286,24 @@ def yearly_backtest(
     )
 
 
+def profit_prediction_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A profit prediction for every held-out line, with a range that holds for nine of ten.
+
+    A quarter of the training rows measures the errors of a model fitted on the
+    rest. The model and its ranges are kept in the shared folder.
+    """
+    lines = _written(hash_split_lines(spark, data_dir), "split_lines")
+    train = split.weighted_split(lines.where(F.col("split") == "train"), "row_id", SEED + 1, 0.25)
+    model = models.fit_forest(train.where(F.col("split") == "train"), FEATURES, LABEL, num_trees=FOREST_TREES, max_depth=FOREST_DEPTH, seed=SEED)
+    unseen = model.predict(train.where(F.col("split") == "test"), keep=["sales", LABEL])
+    error_ranges = ranges.fit_ranges(_written(unseen, "unseen_errors"), LABEL, "sales")
+    folder = new_run_dir(spark, "model_with_ranges")
+    model.save(spark, f"{folder}/model")
+    error_ranges.save(spark, f"{folder}/ranges")
+    predicted = model.predict(lines.where(F.col("split") == "test"), keep=["row_id", "sales", LABEL])
+    return error_ranges.apply(predicted).select("row_id", LABEL, "prediction", "low", "high")
+
+
 def forest_importance_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importances ranked from least to most important, with 3-decimal labels."""
     model, _ = forest_with_split(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitlens.functions.numeric import is_present, missing_to_null
-from profitlens.operators import baskets, breakdown, cleaning
+from profitlens.operators import baskets, breakdown, cleaning, forecast
 from profitlens.session import new_run_dir
 from profitlens.sources.tables import order_lines
 
@@ -46,3 +46,12 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "baskets")
     bought.write.parquet(path)
     return baskets.bought_together(spark.read.parquet(path))
+
+
+def monthly_profit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly profit a year back and a year ahead for every sub-category, its category and the whole shop."""
+    lines = cleaning.distinct_lines(order_lines(spark, data_dir), ["category", "sub_category", "order_date", "profit"])
+    monthly = lines.groupBy("category", "sub_category", F.trunc("order_date", "month").alias("month")).agg(
+        F.coalesce(F.sum(missing_to_null("profit")), F.lit(0.0)).alias("profit")
+    )
+    return forecast.forecast_levels(monthly, ["category", "sub_category"], "profit")

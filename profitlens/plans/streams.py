@@ -51,6 +51,16 @@ def streaming_profit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/table")
 
 
+def daily_profit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and profit per order day, corrected when late lines arrive."""
+    run = new_run_dir(spark, "daily_profit")
+    with lines_stream.state_on_disk(spark):
+        _run_twice(lambda: lines_stream.start_daily_totals(
+            lines_stream.read_stream(spark, _table_files(data_dir, "order_lines")), f"{run}/table", f"{run}/checkpoint"
+        ))
+    return lines_stream.read_daily_totals(spark, f"{run}/table")
+
+
 def streaming_whatif_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """What-if requests scored as submitted by the batch least-squares model."""
     model = modelling.linear_model(spark, data_dir)

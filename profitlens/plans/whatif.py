@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from profitlens.operators import scoring
+from profitlens.operators import explain, scoring
 from profitlens.plans import modelling
 from profitlens.sources.tables import read_table
 
@@ -30,3 +30,9 @@ def whatif_forest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request scored by the trained forest, or an error row."""
     model, _ = modelling.forest_with_split(spark, data_dir)
     return scoring.score(model, parsed_requests(spark, data_dir))
+
+
+def whatif_forest_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each typed input raised or lowered the forest's prediction."""
+    model, _ = modelling.forest_with_split(spark, data_dir)
+    return explain.explain_forest(model, parsed_requests(spark, data_dir))

@@ -103,3 +103,36 @@ def start_stats(lines: DataFrame, table: str, checkpoint: str, available_now: bo
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def daily_totals(lines: DataFrame) -> DataFrame:
+    """Lines, sales, profit and latest load time per order day, over distinct lines."""
+    distinct = lines.dropDuplicates(["row_id"])
+    return distinct.groupBy(F.to_date("order_date").alias("order_day")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.coalesce(F.sum(missing_to_null(c)), F.lit(0.0)).alias(c) for c in ("sales", "profit")],
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
+
+
+def start_daily_totals(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the totals per order day current; ``read_daily_totals`` reads them.
+
+    Every batch writes the days it changed, however old, into a folder of its
+    own. A batch that is repeated after a failure replaces its folder, so
+    nothing is lost or counted twice.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    writer = daily_totals(lines).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def read_daily_totals(spark: SparkSession, table: str) -> DataFrame:
+    """The latest totals of every order day."""
+    changes = spark.read.parquet(table)
+    kept = [c for c in changes.columns if c not in ("batch", "order_day")]
+    return changes.groupBy("order_day").agg(F.max_by(F.struct(*kept), "batch").alias("latest")).select("order_day", "latest.*")

@@ -9,7 +9,7 @@ from profitlens.plans.catalog import jobs
 
 def test_catalog_lists_every_job():
     names = jobs()
-    assert len(names) == 63
+    assert len(names) == 68
     assert {"summary_table", "export_lines_parse", "model_comparison", "order_lines_stream_ingest"} <= set(names)
 
 
@@ -32,5 +32,5 @@ def test_run_saves_a_small_result_as_one_csv_file(spark, small_dir, tmp_path, mo
 def test_list_shows_each_job_with_its_summary(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.strip().splitlines()
-    assert len(lines) == 63
+    assert len(lines) == 68
     assert all(len(line.split(None, 1)) == 2 for line in lines)

@@ -1,13 +1,14 @@
 """Sales jobs against SQL and small hand-made cases."""
 
 from collections import Counter
+import datetime as dt
 from itertools import combinations
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from profitlens.operators import baskets, breakdown
+from profitlens.operators import baskets, breakdown, forecast
 from profitlens.plans import sales, stated_sql
 from tests.oracle import assert_matches
 
@@ -61,3 +62,35 @@ def test_pairs_bought_together_match_a_self_join(spark, odd_dir):
     n = lines.select("order_code").distinct().count()
     pairs = lines.join(other, "order_code").where("product_code != also").groupBy("product_code", "also").count()
     assert got == {(a, b): k for a, b, k in pairs.where(F.col("count") >= max(2, math.ceil(n / 10_000))).collect()}
+
+
+def test_forecasts_add_up_and_beat_repeating_last_year(spark, test_data_root):
+    table = sales.monthly_profit_forecast(spark, f"{test_data_root}/sf0.01").collect()
+    by = {(r["level"], r["category"], r["sub_category"], r["month"]): r for r in table}
+    months = sorted({r["month"] for r in table})
+    assert len(by) == len(table) == 24 * (1 + 3 + 15) and all(r["forecast"] is not None for r in table)
+    for month in months:
+        for column in ("actual", "forecast"):
+            parts = {level: math.fsum(r[column] or 0 for r in table if r["level"] == level and r["month"] == month) for level in ("total", "category", "sub_category")}
+            assert parts["total"] == pytest.approx(parts["category"]) == pytest.approx(parts["sub_category"])
+    total = {r["month"]: r for r in table if r["level"] == "total"}
+    lines = spark.read.parquet(f"{test_data_root}/sf0.01/order_lines.parquet").dropDuplicates(["row_id"]).where("NOT isnan(profit)")
+    sums = {r[0]: r[1] for r in lines.groupBy(F.trunc("order_date", "month")).agg(F.sum("profit")).collect()}
+    past = [m for m in months if total[m]["actual"] is not None]
+    assert len(past) == 12 and all(total[m]["actual"] == pytest.approx(sums[m]) for m in past)
+    naive = sum(abs(sums[m] - sums[m.replace(year=m.year - 1)]) for m in past)
+    assert sum(abs(sums[m] - total[m]["forecast"]) for m in past) <= 1.2 * naive
+
+
+def test_forecasts_know_only_earlier_months(spark):
+    days = [dt.date(2020 + i // 12, i % 12 + 1, 1) for i in range(30)]
+    def run(last):
+        rows = [("a", d, 10.0 + i) for i, d in enumerate(days[:-1])] + [("a", days[-1], last), ("b", days[3], 5.0)]
+        got = forecast.forecast_levels(spark.createDataFrame(rows, "kind string, month date, v double"), ["kind"], "v").collect()
+        return {(r["level"], r["kind"], r["month"]): r["forecast"] for r in got}
+    one, other = run(1.0), run(1e6)
+    assert {k: v for k, v in one.items() if k[2] <= days[-1]} == {k: v for k, v in other.items() if k[2] <= days[-1]}
+    assert one[("total", None, dt.date(2023, 1, 1))] != other[("total", None, dt.date(2023, 1, 1))]
+    short = forecast.forecast_levels(spark.createDataFrame([("a", days[0], 6.0)], "kind string, month date, v double"), ["kind"], "v").where("level = 'total'").orderBy("month").collect()
+    assert [r["forecast"] for r in short] == [0.0] * 12 + [6.0] * 12 and short[11]["actual"] == 6.0
+    assert forecast.forecast_levels(spark.createDataFrame([], "kind string, month date, v double"), ["kind"], "v").count() == 0

@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from profitlens.operators import cleaning, profile
-from profitlens.plans import modelling, uploads, whatif
+from profitlens.plans import modelling, stated_sql, uploads, whatif
 from profitlens.sources.tables import EXPORT_LINES_SCHEMA, MEASURES, WHATIF_REQUESTS_SCHEMA, order_lines
 from profitlens.streaming import order_lines as lines_stream
 from profitlens.streaming import uploads as uploads_stream
 from profitlens.streaming import whatif as whatif_stream
+from tests.oracle import assert_matches
 
 
 def _land(src_file, folder, start, stop, parts):
@@ -137,3 +138,17 @@ def test_upload_batch_replayed_after_failure_writes_once(spark, odd_dir, work, m
     want = uploads.export_lines_parse(spark, odd_dir)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert uploads_stream.read_output(spark, quarantine).count() == uploads.export_lines_quarantine(spark, odd_dir).count()
+
+
+def test_daily_totals_are_corrected_across_restarts(spark, odd_dir, work):
+    src, landing = os.path.join(odd_dir, "order_lines.parquet"), os.path.join(work, "landing")
+    os.makedirs(landing)
+    table, ckpt = os.path.join(work, "daily"), os.path.join(work, "ckpt")
+    days = []
+    with lines_stream.state_on_disk(spark):
+        for start, stop in ((0.5, 1.0), (0.0, 0.5), (0.0, 0.1)):  # late lines, then copies only
+            _land(src, landing, start, stop, 2)
+            lines_stream.start_daily_totals(lines_stream.read_stream(spark, landing, max_files=1), table, ckpt).awaitTermination()
+            days.append(lines_stream.read_daily_totals(spark, table).count())
+    assert days[0] < days[1] == days[2]
+    assert_matches(lines_stream.read_daily_totals(spark, table), odd_dir, stated_sql.statement("daily_profit_stream"))
