@@ -4,6 +4,7 @@ A passage of n characters with at most e edits keeps at least
 ``n + 1 - q * (e + 1)`` of its q-grams, all near one diagonal (the place in
 the document less the place in the passage). Shared q-grams are counted in
 overlapping bands of diagonals, bands that reach this number are aligned.
+Passages too short for that are looked up as they stand, between word boundaries.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,6 +53,32 @@ class Passage:
     needed: int
 
 
+class ShortPassages:
+    """Passages that count only when they stand in a text word for word."""
+
+    def __init__(self, items: list[tuple[int | None, str]]):
+        self.items = items
+        numbers: dict[str, list[int]] = {}
+        for number, (_, text) in enumerate(items):
+            numbers.setdefault(text, []).append(number)
+        self.automaton = ahocorasick.Automaton()
+        for text, same in numbers.items():
+            self.automaton.add_word(text, (len(text), same))
+        self.automaton.make_automaton()
+
+    def search(self, text: str) -> dict[int, int]:
+        """The first place, by number, of every passage in a folded text."""
+        found: dict[int, int] = {}
+        if self.items:
+            for last, (size, numbers) in self.automaton.iter(text):
+                start, after = last + 1 - size, last + 1
+                inside = (start and text[start - 1].isalnum() and text[start].isalnum()) or (text[last].isalnum() and text[after : after + 1].isalnum())
+                if not inside:
+                    for number in numbers:
+                        found.setdefault(number, start)
+        return found
+
+
 class PassageIndex:
     """q-grams of all passages, with a small table that rules out most of a document's."""
 
@@ -60,13 +88,13 @@ class PassageIndex:
             edits = int(edit_share * len(text))
             self.passages.append(Passage(item_id, text, edits, len(text) + 1 - Q * (edits + 1)))
         grams = [grams_of(p.text) for p in self.passages]
-        every = np.concatenate(grams)
+        every = np.concatenate([np.empty(0, np.uint64), *grams])
         order = np.argsort(every, kind="stable")
         self.grams = every[order]
         self.passage = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order]
-        self.step = np.array([p.edits + 1 for p in self.passages])
-        self.needed = np.array([p.needed for p in self.passages])
+        self.place = np.concatenate([np.empty(0, np.int64), *[np.arange(len(g)) for g in grams]])[order]
+        self.step = np.array([p.edits + 1 for p in self.passages], np.int64)
+        self.needed = np.array([p.needed for p in self.passages], np.int64)
         self.table = np.zeros(1 << _TABLE_BITS, bool)
         self.table[self._slot(every)] = True
         # for passages of about equal length: the longest stretch one may take, and the fewest q-grams it must share
@@ -121,12 +149,12 @@ class PassageIndex:
         return found
 
 
-def item_blocks(benchmark: DataFrame, most_chars: int, shortest: int) -> Iterator[list[tuple[int | None, str]]]:
+def item_blocks(benchmark: DataFrame, most_chars: int) -> Iterator[list[tuple[int | None, str]]]:
     """Distinct folded passages in blocks of bounded size, read one after another."""
     block, size = [], 0
     for row in benchmark.select("item_id", "text").distinct().toLocalIterator():
         text = folded(row.text)
-        if len(text) >= shortest:
+        if text:
             block.append((row.item_id, text))
             size += len(text)
         if size >= most_chars:
@@ -137,35 +165,39 @@ def item_blocks(benchmark: DataFrame, most_chars: int, shortest: int) -> Iterato
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE, shortest: int = 24, block_chars: int = 4_000_000
+    docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE, exact_under: int = 24, block_chars: int = 4_000_000
 ) -> DataFrame:
     """``doc_id, item_id, edits, similarity, start`` for every benchmark passage found in a document.
 
     A passage counts as found when some stretch of the document differs from it
     by at most ``edit_share`` of its characters; case and white space do not
     matter. ``start`` is about where it begins in the folded text, for its best
-    occurrence. Passages under ``shortest`` characters are too common to tell a
-    leak and are not searched. The benchmark is sent to the executors in blocks
+    occurrence. Passages under ``exact_under`` characters must stand there
+    without an edit and not inside a word, so leave out of the benchmark what any
+    text may say. The benchmark is sent to the executors in blocks
     of at most about ``block_chars``; each block is compared with all documents.
     Null and empty texts hold nothing; an empty benchmark gives no rows.
     """
     context = docs.sparkSession.sparkContext
     found = docs.sparkSession.createDataFrame([], _FOUND)
-    for number, block in enumerate(item_blocks(benchmark, block_chars, shortest)):
-        part = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_searcher(context.broadcast(block), edit_share), _FOUND)
+    for number, block in enumerate(item_blocks(benchmark, block_chars)):
+        part = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_searcher(context.broadcast(block), edit_share, exact_under), _FOUND)
         found = part if number == 0 else found.union(part)
     return found
 
 
-def _searcher(block, edit_share: float):
+def _searcher(block, edit_share: float, exact_under: int):
     schema = arrow_schema(_FOUND)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = PassageIndex(block.value, edit_share)
+        index = PassageIndex([item for item in block.value if len(item[1]) >= exact_under], edit_share)
+        short = ShortPassages([item for item in block.value if len(item[1]) < exact_under])
         for part in slices(batches):
             rows = []
             for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                for number, (edits, start) in sorted(index.search(folded(text)).items()):
+                text = folded(text)
+                rows += [(doc_id, short.items[number][0], 0, 1.0, start) for number, start in sorted(short.search(text).items())]
+                for number, (edits, start) in sorted(index.search(text).items()):
                     p = index.passages[number]
                     rows.append((doc_id, p.item_id, edits, 1 - edits / len(p.text), start))
             if rows:

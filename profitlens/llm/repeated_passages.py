@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitlens.llm.suffix_array import longest_repeats, suffix_array
-from profitlens.llm.texts import arrow_schema, slices
+from profitlens.llm.texts import arrow_schema, slices, with_frequent
 
 WINDOW = 400
 STRETCHES_PER_SHARD = 2048
@@ -169,8 +169,8 @@ def _merge_shards(window: int):
 def repeated_spans(keyed: DataFrame, window: int, per_shard: int = STRETCHES_PER_SHARD) -> DataFrame:
     """``row_key, start, stop``: byte spans, which may overlap, covered by repeated windows of ``keyed`` texts."""
     stretches = keyed.mapInArrow(_stretches(window), _STRETCHES).checkpoint()
-    often = stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    shared = stretches.join(often, "anchor").checkpoint()  # a small part of the corpus
+    often = stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    shared = with_frequent(stretches, often, "anchor").checkpoint()  # a small part of the corpus
     place = F.min(F.struct("row_key", "start", "stop")).alias("place")
     distinct = shared.groupBy("anchor", "whole").agg(F.count("*").alias("n"), place).checkpoint()
     copied = shared.join(distinct.where("n > 1").select("anchor", "whole"), ["anchor", "whole"])

@@ -2,6 +2,7 @@
 
 from collections import Counter
 import re
+import textwrap
 
 from profitlens.llm.decontamination import drop_leaks, find_leaks, folded
 from profitlens.llm.licenses import NOTICES, blocks_of, scan_licenses, words_of
@@ -36,6 +37,12 @@ def test_license_phrases_and_notices_equal_brute_force(documents, odd_texts, pro
     assert rows_of(found, "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels") == sorted(expected, key=str)
 
 
+def test_every_notice_is_found_when_wrapped(documents, prose):
+    texts = [(i, f"{prose(i, 40)}\n\n{textwrap.fill(notice, 40)}\n\n{prose(i + 99, 40)}") for i, (_, notice) in enumerate(NOTICES)]
+    found = {r.doc_id: set(r.labels.split(",")) for r in scan_licenses(documents(texts)).collect()}
+    assert all(label in found[i] for i, (label, _) in enumerate(NOTICES))
+
+
 def slow_measures(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -82,6 +89,13 @@ def test_leaks_are_found_despite_case_breaks_and_edits(spark, documents, odd_tex
     assert left.columns == documents([]).columns
 
 
+def test_short_passages_count_word_for_word(spark, documents):
+    benchmark = spark.createDataFrame([(1, "blue whale"), (2, "Blue  Whale"), (3, "42 + 7")], "item_id bigint, text string")
+    texts = [(1, "The BLUE\nwhale."), (2, "a blue whaler"), (3, "skyblue whale"), (4, "blue whaler, then a blue whale"), (5, "is 42 + 7?"), (6, "42 + 71"), (7, "blue wale")]
+    found = rows_of(find_leaks(documents(texts), benchmark), "doc_id", "item_id", "edits", "start")
+    assert found == [(1, 1, 0, 4), (1, 2, 0, 4), (4, 1, 0, 20), (4, 2, 0, 20), (5, 3, 0, 3)]
+
+
 def test_repeated_sentences_stay_at_their_first_place(documents, odd_texts, prose):
     passage = "Kalo mi tu senka. Lo relo tusen mi! Misen ka lo tu?\nRe tu mi kasen lo. Tu."
     texts = [(i, f"{prose(i, 20)}.\n{passage}\n{prose(900 + i, 25)}.") for i in range(10, 20)] + [(30, passage.lower().replace(" ", "  "))]
