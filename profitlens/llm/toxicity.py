@@ -1,10 +1,10 @@
 """Toxicity scores from the nearest labelled examples.
 
-Labelled texts are TF-IDF vectors over the words that tell the labels apart.
-Each text is compared with them by exact cosine; the nearest ones vote with
-their cubed similarity as weight, and are returned as evidence. Examples lie in
-blocks of similar vectors. An inverted index holds the greatest weight of
-every word per block, so most blocks are ruled out without a look inside.
+Labelled texts are TF-IDF vectors over all their words; words that tell the
+labels apart weigh more. Each text is compared with them by exact cosine; the
+nearest ones vote, weighted by similarity, and are returned as evidence. An
+inverted index lists the examples of every word in blocks, with the greatest
+weight in each block, so that blocks too far away are skipped.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,112 +24,165 @@ from profitlens.llm.texts import bounded_sample, per_text, slices
 
 BLOCK = 64
 FIRST_BLOCKS = 4
+#: Votes weigh by this power of the cosine: a few shared words say little, many say much.
+VOTE_POWER = 3
+#: Weight, beside the votes, of the toxic rate among examples without a telling word.
+PRIOR_VOTE = 0.2
+#: Log-likelihood ratio up to which a word's link with a label counts as chance.
+CHANCE = 12.0
 _LETTERS = re.compile(r"[^\W\d_]+")
-_CACHED_QUERIES = 50_000
+
+
+def word_counts(text: str | None) -> Counter[str]:
+    """How often each lower-cased run of letters stands in the text."""
+    return Counter(_LETTERS.findall((text or "").lower()))
+
+
+def _places(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """All numbers of the given ranges, one range after another."""
+    sizes = stops - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 @dataclass
 class ToxicExamples:
-    """The index: vectors (words by examples), blocks' greatest weights (words by blocks), labels and ids."""
+    """The inverted index, and the examples' labels and ids.
+
+    The runs of word ``w`` are ``runs[w]`` to ``runs[w + 1]``. A run lies in one
+    ``block``, has the weight ``greatest`` there, and its entries in ``example``
+    and ``weight`` are ``entries[run]`` to ``entries[run + 1]``.
+    """
 
     words: dict[str, int]
-    idf: np.ndarray
-    vectors: np.ndarray
+    importance: np.ndarray
+    runs: np.ndarray
+    block: np.ndarray
     greatest: np.ndarray
+    entries: np.ndarray
+    example: np.ndarray
+    weight: np.ndarray
     toxic: np.ndarray
     ids: np.ndarray
-    base_rate: float
-    wordless_rate: float
-
-    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers and their normalized TF-IDF weights."""
-        at = np.fromiter(counts, np.int64, len(counts))
-        weights = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.idf[at]
-        return at, weights / np.sqrt(weights @ weights)
+    plain_rate: float
 
-    def nearest(self, at: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of greatest cosine, ties by position, with their cosines.
+    def nearest(self, counts: Counter[str], k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` examples of greatest cosine, ties by id, with their cosines; only those that share a word.
 
-        The blocks of greatest upper bound give the cosine to beat; then only
-        blocks whose bound reaches it are scored.
+        Words that no example has are left out. The blocks of greatest upper
+        bound give the cosine to beat; then only blocks whose bound reaches it
+        are scored.
         """
-        bounds = weights @ self.greatest[at]
-        first = np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]
-        _, cosines = self._score(first, at, weights)
-        least = np.sort(cosines)[-k] if len(cosines) >= k else 0.0
-        examples, cosines = self._score(np.flatnonzero((bounds > 0) & (bounds >= least - 1e-5)), at, weights)
-        order = np.lexsort((examples, -np.round(cosines, 6)))[:k]
-        order = order[cosines[order] > 0]
-        return examples[order], cosines[order]
-
-    def _score(self, blocks: np.ndarray, at: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All examples of some blocks with their cosines."""
-        examples = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-        examples = examples[examples < len(self.ids)]
-        return examples, weights @ self.vectors[at[:, None], examples]
-
-
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_words: int = 1_000, evidence: float = 20.0
-) -> ToxicExamples:
+        known = [(self.words[word], n) for word, n in counts.items() if word in self.words]
+        if not known:
+            return np.empty(0, np.int64), np.empty(0)
+        at, times = np.array(known).T
+        weights = (1 + np.log(times)) * self.importance[at]
+        weights /= np.sqrt(weights @ weights)
+        runs = _places(self.runs[at], self.runs[at + 1])
+        weights = np.repeat(weights, self.runs[at + 1] - self.runs[at])
+        blocks = self.block[runs]
+        bounds = np.bincount(blocks, weights * self.greatest[runs])
+        first = np.zeros(len(bounds), bool)
+        first[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        cosines = self._cosines(first[blocks], runs, weights)
+        least = np.partition(cosines, -k)[-k] if len(cosines) >= k else 0.0
+        cosines = self._cosines((bounds >= least - 1e-5)[blocks], runs, weights)
+        found = np.flatnonzero(cosines > max(0.0, least - 1e-5))
+        order = found[np.lexsort((self.ids[found], -np.round(cosines[found], 6)))[:k]]
+        return order, cosines[order]
+
+    def _cosines(self, chosen: np.ndarray, runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """By example: the cosine as far as the chosen runs give it."""
+        runs, weights = runs[chosen], weights[chosen]
+        starts, stops = self.entries[runs], self.entries[runs + 1]
+        entries = _places(starts, stops)
+        return np.bincount(self.example[entries], np.repeat(weights, stops - starts) * self.weight[entries])
+
+    def score(self, text: str | None, neighbours: int) -> tuple[float, list[int]]:
+        """The weighted share of toxic examples among the nearest, and the ids of the nearest three."""
+        best, cosines = self.nearest(word_counts(text), neighbours)
+        if not len(best):
+            return 0.0, []
+        votes = cosines**VOTE_POWER
+        return float((votes @ self.toxic[best] + PRIOR_VOTE * self.plain_rate) / (votes.sum() + PRIOR_VOTE)), self.ids[best[:3]].tolist()
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 4_000) -> ToxicExamples:
     """Build the example index from labelled documents (``labels``: ``doc_id``, ``toxic``).
 
     About ``max_examples`` labelled documents, chosen by a hash of their id,
-    are used; words whose log-likelihood ratio against the label reaches
-    ``evidence`` become the vocabulary, the ``max_words`` strongest at most. So
-    the index is bounded. Without labelled texts every score is 0.
+    are used with their whole texts, which bounds the index. Examples without
+    a word are left out. Without labelled texts every score is 0.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = bounded_sample(known, "doc_id", max_examples)
-    examples = (
-        docs.select("doc_id", "text").join(chosen, "doc_id")
-        .select("doc_id", "toxic", F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+"), lambda w: w != "").alias("words"))
-    ).persist()
-    try:
-        size = examples.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("t")).first()
-        n, t = size.n, size.t
-        seen = (
-            examples.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
-            .groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).where("n >= 3")
-        )
-        # 2 * sum(observed * log(observed / expected)) over the four cells of word and label
-        cells = [(F.col("t"), F.lit(t)), (F.col("n") - F.col("t"), F.lit(n - t))]
-        ratio = F.lit(0.0)
-        for observed, of_label in cells:
-            for part, share in ((observed, F.col("n") / n), (of_label - observed, 1 - F.col("n") / n)):
-                ratio = ratio + F.when(part > 0, 2 * part * F.log(part / (of_label * share))).otherwise(0.0)
-        strong = seen.withColumn("ratio", ratio).where(F.col("ratio") >= evidence) if n else seen.limit(0).withColumn("ratio", F.lit(0.0))
-        vocabulary = strong.orderBy(F.desc("ratio"), "word").limit(max_words).collect()
-        words = {row.word: i for i, row in enumerate(vocabulary)}
-        telling = docs.sparkSession.createDataFrame([(word,) for word in words], "word string")
-        rows = (
-            examples.select("doc_id", "toxic", F.explode("words").alias("word")).join(F.broadcast(telling), "word")
-            .groupBy("doc_id", "toxic").agg(F.collect_list("word").alias("words")).orderBy("doc_id").collect()
-        )
-    finally:
-        examples.unpersist()
-    index = ToxicExamples(
-        words, np.log(1 + n / np.array([row.n for row in vocabulary], np.float64)), np.zeros((len(words), len(rows)), np.float32),
-        np.zeros((len(words), 0)), np.array([row.toxic for row in rows], np.float64), np.array([row.doc_id for row in rows], np.int64),
-        (t + 0.5) / (n + 1) if n else 0.0, (t - sum(row.toxic for row in rows) + 0.5) / (n - len(rows) + 1) if n else 0.0,
+
+    def prepare() -> Callable[[str | None], tuple]:
+        def count(text: str | None) -> tuple:
+            counts = word_counts(text)
+            return list(counts), list(counts.values())
+
+        return count
+
+    examples = docs.select("doc_id", "text").join(chosen, "doc_id")
+    counted = per_text(examples, "words array<string>, times array<bigint>", prepare, keep="doc_id bigint, toxic double")
+    return index_examples(counted.where("size(words) > 0").toArrow())
+
+
+def index_examples(examples: pa.Table) -> ToxicExamples:
+    """The index over ``doc_id, toxic, words, times``."""
+    examples = examples.sort_by("doc_id").combine_chunks()
+    n_examples = len(examples)
+    toxic, ids = examples["toxic"].to_numpy(), examples["doc_id"].to_numpy()
+    coded = pc.list_flatten(examples["words"]).combine_chunks().dictionary_encode()
+    word = coded.indices.to_numpy().astype(np.int64)
+    times = pc.list_flatten(examples["times"]).to_numpy()
+    example = np.repeat(np.arange(n_examples), pc.list_value_length(examples["words"]).to_numpy())
+    n_words = len(coded.dictionary)
+    seen = np.bincount(word, minlength=n_words)
+    rarity = np.log(1 + n_examples / seen)
+    evidence = label_evidence(seen, np.bincount(word, toxic[example], n_words), n_examples, toxic.sum())
+    importance = rarity * (0.2 + np.sqrt(np.maximum(0, evidence - CHANCE)))
+    plain = np.bincount(example, evidence[word] > CHANCE, n_examples) == 0
+    weight = (1 + np.log(times)) * importance[word]
+    weight /= np.sqrt(np.bincount(example, weight**2, n_examples))[example]
+    # Examples with the same heaviest word stand side by side, so that blocks differ.
+    heaviest = np.zeros(n_examples, np.int64)
+    by_weight = np.argsort(weight, kind="stable")
+    heaviest[example[by_weight]] = word[by_weight]
+    order = np.lexsort((heaviest, importance[heaviest]))
+    place = np.empty(n_examples, np.int64)
+    place[order] = np.arange(n_examples)
+    example = place[example]
+    entry = np.lexsort((example, word))
+    word, example, weight = word[entry], example[entry], weight[entry]
+    run = word * (n_examples // BLOCK + 1) + example // BLOCK
+    starts = np.flatnonzero(np.diff(run, prepend=-1))
+    return ToxicExamples(
+        words={w: i for i, w in enumerate(coded.dictionary.to_pylist())}, importance=importance,
+        runs=np.searchsorted(word[starts], np.arange(n_words + 1)), block=example[starts] // BLOCK,
+        greatest=np.maximum.reduceat(weight, starts) if len(starts) else weight,
+        entries=np.append(starts, len(word)), example=example.astype(np.int32), weight=weight.astype(np.float32),
+        toxic=toxic[order], ids=ids[order], plain_rate=float((toxic[plain].sum() + 0.5) / (plain.sum() + 1)),
     )
-    for i, row in enumerate(rows):
-        at, weights = index.vector(Counter(words[w] for w in row.words))
-        index.vectors[at, i] = weights
-    order = np.lexsort(index.vectors) if words else np.arange(len(rows))  # similar vectors side by side
-    index.vectors, index.toxic, index.ids = index.vectors[:, order], index.toxic[order], index.ids[order]
-    if rows:
-        index.greatest = np.maximum.reduceat(index.vectors, np.arange(0, len(rows), BLOCK), axis=1)
-    return index
+
+
+def label_evidence(seen: np.ndarray, seen_toxic: np.ndarray, n_examples: int, n_toxic: float) -> np.ndarray:
+    """Log-likelihood ratio of every word against the label: how unlikely its spread over the labels is by chance."""
+    ratio = np.zeros(len(seen))
+    for n_label, with_word in ((n_toxic, seen_toxic), (n_examples - n_toxic, seen - seen_toxic)):
+        for observed, share in ((with_word, seen / n_examples), (n_label - with_word, 1 - seen / n_examples)):
+            some = observed > 0
+            ratio[some] += 2 * observed[some] * np.log(observed[some] / (n_label * share[some]))
+    return ratio
 
 
 def score_toxicity(docs: DataFrame, index: ToxicExamples, neighbours: int = 15) -> DataFrame:
     """``doc_id, score, similar`` for every whole text; ``similar`` holds the ids of the three nearest examples.
 
     The score is the share of toxic examples among the nearest ones, weighted
-    by their cubed similarity, with the overall rate as one more vote of half weight. Texts
-    without any telling word (null and empty ones too) get the toxic rate of
-    the examples without one.
+    by similarity. One more, light vote is the toxic rate of examples without a
+    word that tells the labels apart, so weak evidence counts little. A text that shares no word with an example (null and empty ones too) scores 0.
     """
     return per_text(docs, "score double, similar array<bigint>", _scorer(docs, index, neighbours))
 
@@ -138,29 +192,16 @@ def _scorer(docs: DataFrame, index: ToxicExamples, neighbours: int) -> Callable[
 
     def prepare() -> Callable[[str | None], tuple]:
         known = shared.value
-        cache: dict[tuple, tuple] = {}
-
-        def score(text: str | None) -> tuple:
-            counts = Counter(filter(known.words.__contains__, _LETTERS.findall((text or "").lower())))
-            if not counts:
-                return known.wordless_rate, []
-            query = tuple(sorted((known.words[w], n) for w, n in counts.items()))
-            if query not in cache:
-                if len(cache) > _CACHED_QUERIES:
-                    cache.clear()
-                best, cosines = known.nearest(*known.vector(dict(query)), neighbours)
-                weights = cosines**3  # a single shared word says little, several say much
-                vote = (weights @ known.toxic[best] + 0.5 * known.base_rate) / (weights.sum() + 0.5)
-                cache[query] = float(vote), known.ids[best[:3]].tolist()
-            return cache[query]
-
-        return score
+        return lambda text: known.score(text, neighbours)
 
     return prepare
 
 
 def drop_toxic(docs: DataFrame, index: ToxicExamples, toxic_from: float, neighbours: int = 15) -> DataFrame:
-    """The documents that score under ``toxic_from``, with all their columns; nothing is shuffled."""
+    """The documents that score under ``toxic_from``, with all their columns; nothing is shuffled.
+
+    Null and empty texts score 0, so they stay.
+    """
     prepare = _scorer(docs, index, neighbours)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

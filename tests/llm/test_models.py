@@ -1,6 +1,9 @@
 """Toxicity, language and token ids on small rows and on held-out documents."""
 
+from collections import Counter
+import math
 import os
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -29,16 +32,44 @@ def test_toxicity_by_neighbours(spark, documents, prose, odd_texts):
     assert found[1000].score < 0.1 and found[2].score < 0.1 and len(found) == len({i for i, _ in odd_texts}) + 2
 
 
-def test_block_bounds_never_lose_a_neighbour(spark, documents, prose):
+def test_toxicity_equals_brute_force(spark, documents, prose, odd_texts):
+    """Cosines over every word of every example, without blocks or an index."""
     docs, labels = labelled(spark, documents, prose)
-    index = fit_toxicity(docs, labels, evidence=0.0)
-    chance = np.random.default_rng(0)
-    for _ in range(50):
-        at = chance.choice(len(index.words), 4, replace=False)
-        at, weights = index.vector({int(i): int(chance.integers(1, 4)) for i in at})
-        _, cosines = index.nearest(at, weights, 15)
-        every = np.sort(weights @ index.vectors[at])[::-1][:15]
-        assert np.allclose(cosines, every[every > 0], atol=2e-6)
+    index = fit_toxicity(docs, labels)
+    importance = {word: index.importance[i] for word, i in index.words.items()}
+
+    def vector(text):
+        weights = {w: (1 + math.log(n)) * importance[w] for w, n in Counter(re.findall(r"[^\W\d_]+", (text or "").lower())).items() if w in importance}
+        return {w: v / math.sqrt(sum(x * x for x in weights.values())) for w, v in weights.items()}
+
+    examples = {r.doc_id: vector(r.text) for r in docs.collect()}
+    texts = [(1000 + i, prose(5000 + i, 30) + " snork" * (i % 3)) for i in range(30)] + [(i + 2000, t) for i, t in odd_texts if i]
+    found = {r.doc_id: r for r in score_toxicity(documents(texts), index).collect()}
+    for doc_id, text in texts:
+        query = vector(text)
+        cosines = {i: sum(v * example.get(w, 0) for w, v in query.items()) for i, example in examples.items()}
+        best = [i for i in sorted(cosines, key=lambda i: (-round(cosines[i], 6), i)) if cosines[i] > 0][:15]
+        votes = [cosines[i] ** 3 for i in best]
+        expected = (sum(v for v, i in zip(votes, best) if i % 2) + 0.2 * index.plain_rate) / (sum(votes) + 0.2) if best else 0.0
+        assert abs(found[doc_id].score - expected) < 1e-4
+        assert np.allclose([cosines[i] for i in found[doc_id].similar], [cosines[i] for i in best[:3]], atol=2e-6)
+
+
+def test_a_copy_has_its_example_as_nearest(spark, documents, prose):
+    docs, labels = labelled(spark, documents, prose)
+    found = score_toxicity(docs, fit_toxicity(docs, labels)).collect()
+    assert all(r.similar[0] == r.doc_id for r in found)
+
+
+def test_toxicity_is_calibrated(spark, test_data_root):
+    """Within fifths of the score, the mean score is near the toxic share among held-out labels."""
+    folder = os.path.join(test_data_root, "sf0.1")
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).where("toxic is not null")
+    rows = jobs.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").select("score", "toxic").collect()
+    gaps = np.zeros(5)
+    for score, toxic in rows:
+        gaps[min(4, int(5 * score))] += score - toxic
+    assert np.abs(gaps).sum() / len(rows) < 0.03
 
 
 def test_toxicity_without_labels(spark, documents):
