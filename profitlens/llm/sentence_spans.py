@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 import xxhash
 
-from profitlens.llm.texts import arrow_schema, slices
+from profitlens.llm.texts import arrow_schema, slices, with_frequent
+from profitlens.session import new_run_dir
 
 RUN = 3
 LEAST_WORDS = 12
@@ -99,10 +100,14 @@ def drop_repeated_sentences(docs: DataFrame) -> DataFrame:
     text count as one document. Null and empty texts come back empty.
     """
     keyed = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("doc_id", "text").alias("row_key"), F.coalesce("text", F.lit("")).alias("text"))
-    spans = keyed.mapInArrow(_spans, _SPANS)
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "sentences")
+    keyed.mapInArrow(_spans, _SPANS).write.parquet(f"{folder}/spans")  # read several times, made once
+    spans = spark.read.parquet(f"{folder}/spans")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "start")
-    first = spans.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("span", "first")
-    later = spans.join(first, "span").where(~place.eqNullSafe(F.col("first")))
+    repeated = spans.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeated.select("span", "n", F.col("first.row_key").alias("first_row"), F.col("first.start").alias("first_start")).write.parquet(f"{folder}/repeated")
+    found = with_frequent(spans.drop("doc_id"), spark.read.parquet(f"{folder}/repeated"), "span")
+    later = found.where("row_key != first_row or start != first_start")
     removed = later.groupBy("row_key").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
     result = "doc_id bigint, text string, n_sentences int, n_removed int"
     return keyed.join(removed, "row_key", "left").select("doc_id", "text", "runs").mapInArrow(_cut, result)

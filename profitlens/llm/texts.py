@@ -67,13 +67,13 @@ def bounded_sample(rows: DataFrame, key: str, most: int, seed: int = 42) -> Data
 
 
 def with_frequent(rows: DataFrame, counts: DataFrame, key: str, share: int = 1000) -> DataFrame:
-    """The rows whose ``key`` is in ``counts`` (``key, n``), however many rows a single key has.
+    """The rows whose ``key`` is in ``counts`` (``key, n``), with its other columns, however many rows a single key has.
 
     A key that holds more than one in ``share`` of all rows would land in one
     task. There are fewer than ``share`` of those, so they are broadcast and
     their rows stay where they are. Both tables are read twice.
     """
     most = rows.count() / share
-    frequent = F.broadcast(counts.where(F.col("n") > most).select(key))
-    others = rows.join(frequent, key, "left_anti").join(counts.where(F.col("n") <= most).select(key), key)
+    frequent = F.broadcast(counts.where(F.col("n") > most).drop("n"))
+    others = rows.join(frequent, key, "left_anti").join(counts.where(F.col("n") <= most).drop("n"), key)
     return rows.join(frequent, key).unionByName(others)
