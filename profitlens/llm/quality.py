@@ -2,7 +2,7 @@
 
 Measures of every text go into mergeable quantile sketches per language and
 source. A text is dropped when a measure lies far outside the usual range of
-its own group; groups with few texts use the merged sketch of their language.
+its own group; the fewer texts a group has, the more its language's merged sketch counts.
 """
 
 from __future__ import annotations
@@ -77,12 +77,12 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     )
 
 
-def quality_thresholds(measured: DataFrame, fence: float = 4.0, least_group: int = 200) -> DataFrame:
+def quality_thresholds(measured: DataFrame, fence: float = 4.0, language_weight: int = 20) -> DataFrame:
     """Lower and upper bound of each measure per ``lang`` and ``source``.
 
     A bound lies ``fence`` quartile spreads outside the quartiles. The sketches
-    are merged upwards: a group of fewer than ``least_group`` texts takes the
-    bounds of its language.
+    are merged upwards, and a group's bounds are the mean of its own and those
+    of its language, which count as much as ``language_weight`` texts.
     """
     sketches = measured.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(m, F.lit(2000)).alias(m) for m in MEASURES)
@@ -91,14 +91,18 @@ def quality_thresholds(measured: DataFrame, fence: float = 4.0, least_group: int
     joined = sketches.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
     bounds = []
     for m, spread in MEASURES.items():
-        sketch = F.when(F.col("n") >= least_group, F.col(m)).otherwise(F.col(f"lang_{m}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = fence * F.greatest(high - low, F.lit(spread))
-        bounds += [(low - reach).alias(f"{m}_low"), (high + reach).alias(f"{m}_high")]
+        lows, highs = [], []
+        for sketch, weight in ((m, F.col("n")), (f"lang_{m}", F.lit(language_weight))):
+            low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+            reach = fence * F.greatest(high - low, F.lit(spread))
+            lows.append(weight * (low - reach))
+            highs.append(weight * (high + reach))
+        total = F.col("n") + language_weight
+        bounds += [(sum(lows) / total).alias(f"{m}_low"), (sum(highs) / total).alias(f"{m}_high")]
     return joined.select(F.col("s.lang").alias("group_lang"), F.col("s.source").alias("group_source"), *bounds)
 
 
-def filter_quality(docs: DataFrame, fence: float = 4.0, least_group: int = 200) -> DataFrame:
+def filter_quality(docs: DataFrame, fence: float = 4.0, language_weight: int = 20) -> DataFrame:
     """A verdict for every document.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
@@ -108,7 +112,7 @@ def filter_quality(docs: DataFrame, fence: float = 4.0, least_group: int = 200)
     or source is a group of its own.
     """
     measured = measure_quality(docs).checkpoint()  # numbers only: read for the thresholds and again for the verdicts
-    bounds = quality_thresholds(measured.where("not base_failed"), fence, least_group)
+    bounds = quality_thresholds(measured.where("not base_failed"), fence, language_weight)
     usual = F.lit(True)
     for m in MEASURES:
         usual = usual & F.coalesce(F.col(m).between(F.col(f"{m}_low"), F.col(f"{m}_high")), F.lit(True))

@@ -1,13 +1,17 @@
 """License scan, quality rules, decontamination and repeated sentences on small rows."""
 
 from collections import Counter
+import math
+import random
 import re
 import textwrap
 
+import numpy as np
+
 from profitlens.llm.decontamination import drop_leaks, find_leaks, folded
 from profitlens.llm.licenses import NOTICES, blocks_of, scan_licenses, words_of
 from profitlens.llm.quality import filter_quality, measure_text
-from profitlens.llm.sentence_spans import RUN, drop_repeated_sentences, sentences_of
+from profitlens.llm.sentence_spans import LEAST_WORDS, RUN, drop_repeated_sentences, sentences_of
 from tests.llm.test_alignment import full_distance
 
 
@@ -67,6 +71,38 @@ def test_quality_thresholds_follow_the_group(documents, prose):
     assert [i for i, k in sorted(kept.items()) if not k] == [2000, 2001, 2002, 2003]
 
 
+def test_quality_verdicts_equal_brute_force(documents, prose):
+    """Bounds from sorted lists instead of sketches; groups of 1, 40 and 400 texts, one row twice."""
+    groups = [(0, 400, "a", " "), (1000, 40, "b", " # "), (2000, 1, "c", " & ")]
+    rows = [(start + i, prose(start + i, 40 + i % 30).replace(" ", mark if i % 9 else " $$ "), source) for start, n, source, mark in groups for i in range(n)]
+    rows.append(rows[0])
+    measured = []
+    for doc_id, text, source in rows:
+        n_words, chars, symbols, same_lines, repeated = slow_measures(text)
+        lines = sum(1 for line in text.split("\n") if line.strip())
+        measured.append((doc_id, source, (symbols / chars, same_lines / lines, repeated / n_words, chars / n_words)))
+
+    def limits(values, spread):
+        values = sorted(values)
+        low, high = (values[math.ceil(q * len(values)) - 1] for q in (0.25, 0.75))
+        reach = 4 * max(high - low, spread)
+        return np.array([low - reach, high + reach])
+
+    expected = []
+    for doc_id, source, own in measured:
+        kept = True
+        for k, spread in enumerate((0.01, 0.05, 0.05, 0.5)):
+            same = [m[k] for _, s, m in measured if s == source]
+            low, high = (len(same) * limits(same, spread) + 20 * limits([m[k] for *_, m in measured], spread)) / (len(same) + 20)
+            kept = kept and low <= own[k] <= high
+        expected.append((doc_id, kept))
+    docs = documents([])
+    for source in "abc":
+        docs = docs.union(documents([(i, t) for i, t, s in rows if s == source], source=source))
+    assert rows_of(filter_quality(docs), "doc_id", "kept") == sorted(expected, key=str)
+    assert {k for _, k in expected} == {True, False}
+
+
 def test_leaks_are_found_despite_case_breaks_and_edits(spark, documents, odd_texts, prose):
     items = [(i, prose(500 + i, 12 + 3 * i)) for i in range(12)] + [(50, None), (51, ""), (52, "short"), (None, prose(600, 30))]
     benchmark = spark.createDataFrame(items + items[:1], "item_id bigint, text string")
@@ -111,6 +147,28 @@ def test_repeated_sentences_stay_at_their_first_place(documents, odd_texts, pros
     assert RUN == 3 and all("".join(sentences_of(t or "")) == (t or "") for _, t in texts)
 
 
+def test_repeated_runs_equal_brute_force(documents):
+    """Runs compared as lists of words; a run of few words counts as it stands and extended to either side."""
+    chance = random.Random(3)
+    stock = [" ".join(chance.choice("tu lo ka mi re sen".split()) for _ in range(chance.choice([1, 2, 5, 9]))) + ". " for _ in range(14)]
+    texts = [(i, "".join(chance.choice(stock) for _ in range(chance.randrange(1, 12)))) for i in range(150)]
+    places = {}
+    for doc_id, text in texts:
+        words = [s.lower().split() for s in sentences_of(text)]
+        size = min(RUN, len(words))
+        for start in range(len(words) - size + 1):
+            stop, spans = start + size, {(start, start + size)}
+            if sum(map(len, words[start:stop])) < LEAST_WORDS:
+                spans |= set([(start, j) for j in range(stop, len(words) + 1) if sum(map(len, words[start:j])) >= LEAST_WORDS][:1])
+                spans |= set([(i, stop) for i in range(start, -1, -1) if sum(map(len, words[i:stop])) >= LEAST_WORDS][:1])
+            for i, j in spans:
+                places.setdefault(str(words[i:j]), set()).add((doc_id, i, j))
+    gone = {(doc_id, k) for found in places.values() for doc_id, i, j in found - {min(found)} for k in range(i, j)}
+    expected = [(i, "".join(s for k, s in enumerate(sentences_of(text)) if (i, k) not in gone)) for i, text in texts]
+    assert rows_of(drop_repeated_sentences(documents(texts)), "doc_id", "text") == sorted(expected, key=str)
+    assert 100 < len(gone)
+
+
 def test_short_repeated_sentences_count_too(documents, prose):
     texts = [(1, "Die tz."), (2, "Die tz."), (3, " \n "), (4, " \n ")]
     texts += [(i, f"{prose(i, 20)}.\nGo on. Stop here. Well done.\n{prose(900 + i, 25)}.") for i in (10, 11)]
