@@ -98,6 +98,38 @@ def test_languages_by_words_and_by_grams(documents, odd_texts):
     assert identify_language(documents([(1, "text")]), fit_languages(documents([]))).first().lang_pred == "und"
 
 
+def test_languages_equal_brute_force(documents, prose):
+    """Probabilities counted anew from the training texts, word by word."""
+    training = {"aa": [prose(i, 30) for i in range(20)], "bb": [prose(i + 50, 30).replace("k", "zh").replace("o", "ö") for i in range(20)]}
+    docs = documents([(i, t) for i, t in enumerate(training["aa"])], "aa").union(documents([(99 + i, t) for i, t in enumerate(training["bb"])], "bb"))
+    tokens = {lang: re.findall(r"[^\W\d_]+", " ".join(texts)) for lang, texts in training.items()}
+
+    def log_frequencies(parts_of):
+        counts = {lang: Counter(part for word in words for part in parts_of(word)) for lang, words in tokens.items()}
+        every = set().union(*counts.values())
+        return {part: [math.log((c[part] + 0.1) / (c.total() + 0.1 * len(every))) for c in counts.values()] for part in every}
+
+    def grams(size):
+        return lambda word: [f" {word} "[i : i + size] for i in range(len(word) + 3 - size)]
+
+    words, by_size = log_frequencies(lambda word: [word]), {size: log_frequencies(grams(size)) for size in (5, 4, 3, 2, 1)}
+
+    def of_word(word):
+        if word in words:
+            return words[word]
+        for size, known in by_size.items():
+            if found := [known[g] for g in grams(size)(word) if g in known]:
+                return np.mean(found, axis=0)
+        return [0.0, 0.0]
+
+    texts = [(1000 + i, prose(700 + i, 5) + ["", " zhalö", " qux", " tulomikasen"][i % 4]) for i in range(40)]
+    found = {r.doc_id: r for r in identify_language(documents(texts), fit_languages(docs)).collect()}
+    for doc_id, text in texts:
+        mean = np.mean([of_word(word) for word in re.findall(r"[^\W\d_]+", text)], axis=0)
+        share = np.exp(mean - mean.max()) / np.exp(mean - mean.max()).sum()
+        assert found[doc_id].lang_pred == ["aa", "bb"][int(mean.argmax())] and abs(found[doc_id].score - share.max()) < 1e-6
+
+
 def test_segmentation_equals_the_library(prose):
     """The library runs the same Viterbi when the model file says that its pieces are a unigram model."""
     with open(default_model(), "rb") as file:
