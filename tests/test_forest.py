@@ -83,3 +83,9 @@ def test_forest_does_not_depend_on_shuffle_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert out[0] == out[1]
+
+
+def test_tasks_of_a_fit_do_not_grow_with_the_table():
+    """A row takes about two kilobytes in a task, so 1.5 GB hold at most 750,000 rows."""
+    assert models.forest_partitions(100) == 8
+    assert all(rows / models.forest_partitions(rows) <= 500_000 for rows in (10**6, 10**7, 10**9))
