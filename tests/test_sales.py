@@ -55,6 +55,13 @@ def test_bought_together_equals_counting_all_sets(spark):
     assert baskets.bought_together(df.limit(1)).count() == 0
 
 
+def test_many_groups_of_baskets_give_the_same_rules(spark, monkeypatch):
+    df = spark.createDataFrame([([f"p{i % 3}", f"p{3 + i % 5}", "p9"],) for i in range(60)], "items array<string>")
+    few = sorted(baskets.bought_together(df).collect())
+    monkeypatch.setattr(baskets, "BASKETS_IN_TASK", 2)
+    assert sorted(baskets.bought_together(df).collect()) == few and len(few) > 20
+
+
 def test_pairs_bought_together_match_a_self_join(spark, odd_dir):
     got = {(r["bought"][0], r["also"]): r["orders"] for r in sales.products_bought_together(spark, odd_dir).where("size(bought) = 1").collect()}
     lines = spark.read.parquet(f"{odd_dir}/order_lines.parquet").select("order_code", "product_code").distinct()
