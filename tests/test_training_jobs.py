@@ -77,6 +77,17 @@ def test_request_with_missing_values_keeps_its_hold_out_share(spark, small_dir,
     assert row["error"] is None and row["test_rows"] == -(-n // 4)
 
 
+def test_deep_forests_of_a_batch_need_no_more_jobs_than_shallow_ones(spark, small_dir):
+    lines, jobs = modelling.exact_split_lines(spark, small_dir), []
+    for depth in (2, 12):
+        request = {"request_id": 1, "model_kind": "forest", "target": "profit", "features": FEATURES, "seed": 42, "num_trees": 5, "max_depth": depth}
+        spark.sparkContext.setJobGroup(f"request {depth}", "")
+        assert training.run_request(lines, request)[-1] is None
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"request {depth}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
+
+
 def test_segment_report_against_plain_statistics(spark, odd_dir):
     lines = profiling.order_lines(spark, odd_dir).select("row_id", "segment", "market_region", "profit").toPandas()
     lines = lines.drop_duplicates("row_id")
