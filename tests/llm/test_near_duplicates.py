@@ -75,3 +75,17 @@ def test_classes_equal_all_pairs_by_brute_force(documents, prose):
     together = [(a, b) for a, b in pairs if root[a] == root[b]]
     assert all(root[a] == root[b] for a, b in pairs if found[a] == found[b])
     assert sum(found[a] == found[b] for a, b in together) >= 0.95 * len(together) > 30
+
+
+def test_copies_that_share_only_what_many_texts_share(documents, prose):
+    """Every fifth word of its own part differs, so a copy and its original share no other five words in a row."""
+    passage = prose(6, 60)
+    own = {i: [f"w{i}x{place}" for place in range(40)] for i in range(40)}
+    own |= {100 + i: [f"{word}y" if place % 5 == 4 else word for place, word in enumerate(own[i])] for i in range(10)}
+    found = near_duplicate_groups(documents([(i, f"{' '.join(words)} {passage}") for i, words in own.items()])).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i % 100 for i in own}
+
+
+def test_large_groups_are_compared_block_by_block(documents, prose, monkeypatch):
+    monkeypatch.setattr("profitlens.llm.near_duplicates.BLOCK", 8)
+    test_copies_that_share_only_what_many_texts_share(documents, prose)
