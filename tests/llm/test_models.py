@@ -6,11 +6,13 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
+import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
-from profitlens.llm import jobs
+from profitlens.llm import jobs, toxicity
 from profitlens.llm.language import fit_languages, identify_language
 from profitlens.llm.tokenization import PieceEncoder, decode_documents, default_model, encode_documents
 from profitlens.llm.toxicity import fit_toxicity, score_toxicity
@@ -55,6 +57,18 @@ def test_toxicity_equals_brute_force(spark, documents, prose, odd_texts):
         assert np.allclose([cosines[i] for i in found[doc_id].similar], [cosines[i] for i in best[:3]], atol=2e-6)
 
 
+def test_frequent_and_rare_words_count_alike(monkeypatch):
+    # Made-up words for the test.
+    words = [[chr(97 + j % 26) * (1 + j // 26) for j in range(40) if i % (j + 1) == 0] for i in range(100)]
+    examples = pa.table({"doc_id": range(100), "toxic": [float(i % 3 == 0) for i in range(100)], "words": words, "times": [[1] * len(w) for w in words]})
+    found = []
+    for share in (0, 1 / 16, 2):  # all words, some, none are kept in the table
+        monkeypatch.setattr(toxicity, "FREQUENT", share)
+        index = toxicity.index_examples(examples)
+        found.append([index.score(" ".join(text), 15)[0] for text in words])
+    assert found[0] == pytest.approx(found[1]) and found[1] == pytest.approx(found[2])
+
+
 def test_a_copy_has_its_example_as_nearest(spark, documents, prose):
     docs, labels = labelled(spark, documents, prose)
     found = score_toxicity(docs, fit_toxicity(docs, labels)).collect()
