@@ -1,7 +1,11 @@
 import itertools
 import random
+import tracemalloc
 
-from profitlens.llm.near_duplicates import keep_one_of_each, near_duplicate_groups, words_of
+import numpy as np
+import pyarrow as pa
+
+from profitlens.llm.near_duplicates import BINS, _comparer, keep_one_of_each, near_duplicate_groups, words_of
 from tests.llm.test_alignment import full_distance
 
 
@@ -89,3 +93,21 @@ def test_copies_that_share_only_what_many_texts_share(documents, prose):
 def test_large_groups_are_compared_block_by_block(documents, prose, monkeypatch):
     monkeypatch.setattr("profitlens.llm.near_duplicates.BLOCK", 8)
     test_copies_that_share_only_what_many_texts_share(documents, prose)
+
+
+def test_two_blocks_are_compared_in_little_memory():
+    """Two blocks of 1,500 unrelated texts, but for one pair; counts of all at once would take about 100 MB."""
+    bins = np.random.default_rng(1).integers(0, BINS, (3000, 50)).astype(np.int16)
+    bins[2900] = bins[7]
+    lists = pa.array(list(bins), pa.list_(pa.int16()))
+    keys = pa.array([str(i).encode() for i in range(3000)])
+    part, words = pa.array([i // 1500 for i in range(3000)], pa.int32()), pa.array([50] * 3000, pa.int32())
+    table = pa.table({"key": keys, "root": keys, "part": part, "words": words, "single": lists, "paired": lists})
+    tracemalloc.start()
+    try:
+        found = _comparer(0.8)(table).select(["a", "b"]).to_pylist()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [{"a": b"7", "b": b"2900"}]
+    assert peak < 64e6
